@@ -1,0 +1,125 @@
+"""A Parquet table with one row per key, upserted batch by batch.
+
+Rows are spread over hash buckets of the key. An upsert reads only the buckets
+its batch touches, merges them with the batch and writes them as a new version
+(folders ``kt_bucket=k/kt_version=b``) with dynamic partition overwrite, so:
+
+* only touched keys' buckets are rewritten, never the whole table;
+* replaying batch ``b`` merges against versions before ``b`` and overwrites the
+  same folders with the same rows: the table does not change;
+* a failed write fails the batch; nothing is skipped or deleted.
+
+Readers take the latest version of every bucket. All listing and reading goes
+through Spark, so any file system the cluster mounts works.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+from pyspark.errors import AnalysisException
+
+BUCKET = "kt_bucket"
+VERSION = "kt_version"
+
+
+class KeyedTable:
+    """Upsert-only table keyed by ``key_cols``.
+
+    ``order`` decides which row of a key wins (greatest wins). With
+    ``later_batch_wins`` the batch id is compared first, so a later batch
+    overwrites; with ``first_write_wins`` the earliest write of a key is kept.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key_cols: list[str], schema: StructType,
+                 order: list[str] | None = None, buckets: int = 64,
+                 later_batch_wins: bool = False, first_write_wins: bool = False):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.key_cols = key_cols
+        self.schema = schema
+        self.order = order or []
+        self.buckets = buckets
+        self.later_batch_wins = later_batch_wins
+        self.first_write_wins = first_write_wins
+
+    # ------------------------------------------------------------ reading
+
+    def _versions(self) -> DataFrame | None:
+        try:
+            return self.spark.read.schema(self._stored_schema()).parquet(self.path)
+        except AnalysisException:
+            return None
+
+    def _stored_schema(self) -> StructType:
+        s = StructType(list(self.schema.fields))
+        return s.add(BUCKET, "int").add(VERSION, "long")
+
+    def _latest(self, stored: DataFrame, before: int | None) -> DataFrame:
+        if before is not None:
+            stored = stored.where(F.col(VERSION) < before)
+        latest = stored.groupBy(BUCKET).agg(F.max(VERSION).alias(VERSION))
+        return stored.join(latest, [BUCKET, VERSION], "left_semi")
+
+    def read(self) -> DataFrame:
+        """The table now: the latest version of every bucket."""
+        stored = self._versions()
+        if stored is None:
+            return self.spark.createDataFrame([], self.schema)
+        return self._latest(stored, None).select(*self.schema.fieldNames())
+
+    # ------------------------------------------------------------ writing
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*[F.col(c) for c in self.key_cols]), F.lit(self.buckets)).cast("int")
+
+    def _winner_order(self) -> Column:
+        version = F.col(VERSION)
+        if self.first_write_wins:
+            version = -version
+        cols = ([version] if (self.later_batch_wins or self.first_write_wins) else []) + [F.col(c) for c in self.order]
+        return F.struct(*cols) if cols else F.struct(version)
+
+    def upsert(self, rows: DataFrame, batch_id: int) -> None:
+        """Merge ``rows`` into the table as version ``batch_id``."""
+        names = self.schema.fieldNames()
+        new = rows.select(*names).withColumn(BUCKET, self._bucket()).withColumn(VERSION, F.lit(batch_id).cast("long"))
+        stored = self._versions()
+        if stored is not None:
+            touched = new.select(BUCKET).distinct()
+            current = self._latest(stored, batch_id).join(touched, BUCKET, "left_semi")
+            new = current.unionByName(new)
+        payload = F.struct(*[c for c in names if c not in self.key_cols], VERSION)
+        merged = new.groupBy(*self.key_cols, BUCKET).agg(F.max_by(payload, self._winner_order()).alias("_r"))
+        out = merged.select(*self.key_cols, BUCKET,
+                            *[F.col("_r")[c].alias(c) for c in names if c not in self.key_cols],
+                            F.lit(batch_id).cast("long").alias(VERSION))
+        (out.select(*names, BUCKET, VERSION).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic")
+         .partitionBy(BUCKET, VERSION).parquet(self.path))
+
+
+class BatchFolder:
+    """Append-only output written per micro-batch under ``batch_id=b``.
+
+    Rewriting a batch replaces its own folder only, so a replayed batch leaves
+    exactly one copy of its rows.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, fmt: str = "parquet"):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.fmt = fmt
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        (rows.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
+         .format(self.fmt).save(self.path))
+
+    def read(self, schema: StructType) -> DataFrame:
+        full = StructType(list(schema.fields)).add("batch_id", "long")
+        try:
+            return self.spark.read.schema(full).format(self.fmt).load(self.path)
+        except AnalysisException:
+            return self.spark.createDataFrame([], full)
