@@ -137,12 +137,18 @@ def masked_final(readings: DataFrame, polls: DataFrame) -> DataFrame:
     return joined.withColumn("metric_map", mask_metrics(F.col("metric_map"), F.col("allowed")))
 
 
+def whitelisted_wide_rows(readings: DataFrame, polls: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Every whitelisted reading (repeats included) masked by the final
+    whitelist and widened under its row key, plus the ``keep`` columns."""
+    collapsed = collapse_copies(readings, ["received_at", "uuid"])
+    masked = masked_final(collapsed, polls)
+    return expand_copies(shape_wide(masked, BATCH_WIDE_FIELDS, [*(keep or []), COPIES]))
+
+
 def whitelisted_wide_rows_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every whitelisted reading (repeats included) masked and widened under its row key."""
     readings = readings_of(spark, data_dir, ["uuid", "received_at", "timestamp", "tags", "metrics"])
-    collapsed = collapse_copies(readings, ["received_at", "uuid"])
-    masked = masked_final(collapsed, polls_of(spark, data_dir))
-    return expand_copies(shape_wide(masked, BATCH_WIDE_FIELDS, [COPIES]))
+    return whitelisted_wide_rows(readings, polls_of(spark, data_dir))
 
 
 def rowkey_collision_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, LongType, StructType
 from pyspark.errors import AnalysisException
 
 BUCKET = "kt_bucket"
@@ -54,7 +54,7 @@ class KeyedTable:
 
     def _stored_schema(self) -> StructType:
         s = StructType(list(self.schema.fields))
-        return s.add(BUCKET, "int").add(VERSION, "long")
+        return s.add(BUCKET, IntegerType()).add(VERSION, LongType())
 
     def _latest(self, stored: DataFrame, before: int | None) -> DataFrame:
         if before is not None:
@@ -69,6 +69,17 @@ class KeyedTable:
             return self.spark.createDataFrame([], self.schema)
         return self._latest(stored, None).select(*self.schema.fieldNames())
 
+    def without_existing(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """``rows`` whose key the table did not hold before ``batch_id``; reads
+        only the buckets the rows fall in."""
+        stored = self._versions()
+        if stored is None:
+            return rows
+        keyed = rows.withColumn(BUCKET, self._bucket())
+        touched = keyed.select(BUCKET).distinct()
+        current = self._latest(stored, batch_id).join(touched, BUCKET, "left_semi").select(BUCKET, *self.key_cols)
+        return keyed.join(current, [BUCKET, *self.key_cols], "left_anti").drop(BUCKET)
+
     # ------------------------------------------------------------ writing
 
     def _bucket(self) -> Column:
@@ -118,7 +129,7 @@ class BatchFolder:
          .format(self.fmt).save(self.path))
 
     def read(self, schema: StructType) -> DataFrame:
-        full = StructType(list(schema.fields)).add("batch_id", "long")
+        full = StructType(list(schema.fields)).add("batch_id", LongType())
         try:
             return self.spark.read.schema(full).format(self.fmt).load(self.path)
         except AnalysisException:
