@@ -210,8 +210,9 @@ def evaluate_alarms(matched: DataFrame, condition: Column | None = None) -> Data
 
 
 def alarm_json(alarms: DataFrame) -> Column:
-    """The alarm as compact JSON text with fields in entity order."""
-    return F.to_json(F.struct(*[F.col(f) for f in ALARM_FIELDS]))
+    """The alarm as compact JSON text with all nine fields in entity order
+    (a missing value is written as null, never left out)."""
+    return F.to_json(F.struct(*[F.col(f) for f in ALARM_FIELDS]), {"ignoreNullFields": "false"})
 
 
 # ---------------------------------------------------------------- state per poll

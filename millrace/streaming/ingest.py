@@ -15,19 +15,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from millrace.schemas import ddl_schema
+
 from millrace.operators.batches import MESSAGE_COLUMNS, READING_COLUMNS, explode_batches, with_projection
 from millrace.sinks.keyed_table import BatchFolder, KeyedTable
 
-READINGS_SCHEMA = StructType.fromDDL(
+READINGS_SCHEMA_DDL = (
     "UUID string, DEVICE_CODE string, MACHINE_STATE string, ACTIVE_ENERGY double, PRODUCTION int, "
     "CREATETIME timestamp, broker_time timestamp, topic_partition int, topic_offset long")
-REJECTS_SCHEMA = StructType.fromDDL(
+REJECTS_SCHEMA_DDL = (
     "topic_partition int, topic_offset long, position int, uuid string, reason string")
 
 
 def readings_table(spark: SparkSession, path: str, later_batch_wins: bool = False) -> KeyedTable:
     """The readings table: one row per UUID, latest message copy wins."""
-    return KeyedTable(spark, path, ["UUID"], READINGS_SCHEMA,
+    return KeyedTable(spark, path, ["UUID"], ddl_schema(READINGS_SCHEMA_DDL),
                       order=["broker_time", "topic_partition", "topic_offset"], later_batch_wins=later_batch_wins)
 
 
@@ -69,4 +71,4 @@ class IngestJob:
         return self.table.read().select(*READING_COLUMNS)
 
     def rejected(self) -> DataFrame:
-        return self.rejects.read(REJECTS_SCHEMA).drop("batch_id")
+        return self.rejects.read(ddl_schema(REJECTS_SCHEMA_DDL)).drop("batch_id")

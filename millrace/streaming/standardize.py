@@ -31,6 +31,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from millrace.schemas import ddl_schema
+
 from millrace.operators.standard import WIDE_FIELDS
 from millrace.operators.windows import mark_late, window_close, window_start
 from millrace.plans.standardize import (
@@ -45,12 +47,12 @@ from millrace.plans.standardize import (
 from millrace.sinks.keyed_table import BatchFolder, KeyedTable
 
 READING_COLUMNS = ["uuid", "received_at", "timestamp", "tags", "metrics"]
-OPEN_SCHEMA = StructType.fromDDL(
+OPEN_SCHEMA_DDL = (
     "uuid string, received_at timestamp, timestamp long, tags map<string,string>, "
     "metrics map<string,map<string,string>>, copies long")
-HIGH_WATER_SCHEMA = StructType.fromDDL("high_water long")
-REORDERED_SCHEMA = StructType.fromDDL("device string, window_start timestamp, seq int, uuid string, timestamp long")
-MASKED_SCHEMA = StructType.fromDDL(
+HIGH_WATER_SCHEMA_DDL = ("high_water long")
+REORDERED_SCHEMA_DDL = ("device string, window_start timestamp, seq int, uuid string, timestamp long")
+MASKED_SCHEMA_DDL = (
     "device string, window_start timestamp, seq int, uuid string, "
     "metric_map map<string,string>, points array<string>")
 
@@ -63,7 +65,7 @@ WIDE = "wide"
 
 
 def wide_schema(fields: list[str]) -> StructType:
-    return StructType.fromDDL(", ".join(["rowkey string", *[f"{f} string" for f in fields]]))
+    return ddl_schema(", ".join(["rowkey string", *[f"{f} string" for f in fields]]))
 
 
 class StandardizeJob:
@@ -86,7 +88,7 @@ class StandardizeJob:
 
     def _state_before(self, batch_id: int) -> tuple[int | None, int | None]:
         """(version, high-water mark) of the latest state written before ``batch_id``."""
-        rows = (self.high_water.read(HIGH_WATER_SCHEMA).where(F.col("batch_id") < batch_id)
+        rows = (self.high_water.read(ddl_schema(HIGH_WATER_SCHEMA_DDL)).where(F.col("batch_id") < batch_id)
                 .orderBy(F.col("batch_id").desc()).limit(1).collect())
         if not rows:
             return None, None
@@ -94,8 +96,8 @@ class StandardizeJob:
 
     def _open_before(self, version: int | None) -> DataFrame:
         if version is None:
-            return self.spark.createDataFrame([], OPEN_SCHEMA)
-        stored = self.open_rows.read(OPEN_SCHEMA)
+            return self.spark.createDataFrame([], ddl_schema(OPEN_SCHEMA_DDL))
+        stored = self.open_rows.read(ddl_schema(OPEN_SCHEMA_DDL))
         return stored.where(F.col("batch_id") == version).drop("batch_id")
 
     # ------------------------------------------------------------ batches
@@ -105,7 +107,7 @@ class StandardizeJob:
         version, carried = self._state_before(batch_id)
         carried_col = None if carried is None else F.lit(carried).cast("long")
         marked = mark_late(readings, carried_max=carried_col)
-        kept = marked.where(~F.col("late")).select(*[F.col(f.name).cast(f.dataType) for f in OPEN_SCHEMA.fields])
+        kept = marked.where(~F.col("late")).select(*[F.col(f.name).cast(f.dataType) for f in ddl_schema(OPEN_SCHEMA_DDL).fields])
         still_open = self._open_before(version).unionByName(kept)
         still_open = still_open.persist(StorageLevel.MEMORY_AND_DISK)
         try:
@@ -120,7 +122,7 @@ class StandardizeJob:
                 closed = still_open.where(is_closed)
                 remaining = still_open.where(~is_closed)
             self.open_rows.write(remaining, batch_id)
-            self.high_water.write(self.spark.createDataFrame([(high,)], HIGH_WATER_SCHEMA), batch_id)
+            self.high_water.write(self.spark.createDataFrame([(high,)], ddl_schema(HIGH_WATER_SCHEMA_DDL)), batch_id)
             self._emit(closed, batch_id)
         finally:
             still_open.unpersist()
@@ -135,7 +137,7 @@ class StandardizeJob:
         remaining = self._open_before(version)
         self._emit(remaining, batch_id)
         self.open_rows.write(remaining.limit(0), batch_id)
-        self.high_water.write(self.spark.createDataFrame([(high,)], HIGH_WATER_SCHEMA), batch_id)
+        self.high_water.write(self.spark.createDataFrame([(high,)], ddl_schema(HIGH_WATER_SCHEMA_DDL)), batch_id)
         self.last_batch = batch_id
 
     def _emit(self, closed: DataFrame, batch_id: int) -> None:
@@ -169,10 +171,10 @@ class StandardizeJob:
         self.flush()
 
     def reordered_rows(self) -> DataFrame:
-        return self.reordered.read(REORDERED_SCHEMA).drop("batch_id")
+        return self.reordered.read(ddl_schema(REORDERED_SCHEMA_DDL)).drop("batch_id")
 
     def masked_rows(self) -> DataFrame:
-        return self.masked.read(MASKED_SCHEMA).drop("batch_id")
+        return self.masked.read(ddl_schema(MASKED_SCHEMA_DDL)).drop("batch_id")
 
     def wide_rows(self) -> DataFrame:
         return self.wide.read()
