@@ -153,14 +153,42 @@ def match_rules_as_of(candidates: DataFrame, polls: DataFrame, time_col: str = "
     return c.join(intervals, cond, "inner").select("c.*", "r.point_id", "r.poll_id", *[F.col("r." + a) for a in RULE_ATTRS])
 
 
+# Width of the time buckets that turn the poll-span lookup into an equi-join.
+POLL_BUCKET_MS = 3_600_000
+
+
+def assign_polls(candidates: DataFrame, polls: DataFrame, time_col: str = "broker_time",
+                 bucket_ms: int = POLL_BUCKET_MS, max_broadcast_rows: int | None = None) -> DataFrame:
+    """Adds ``_poll``: the latest poll at or before ``time_col``; rows before the
+    first poll are dropped.
+
+    Closed poll spans are exploded into the hour buckets they overlap and
+    equi-joined on the reading's bucket, then filtered by the exact span; the
+    one open span (the last poll) is a single row. No nested-loop join over
+    all readings and polls.
+    """
+    spans = poll_intervals(polls)
+    t_ms = F.unix_millis(F.col(time_col))
+    closed = spans.where(F.col("valid_to").isNotNull()).select(
+        "poll_id", "valid_from", "valid_to",
+        F.explode(F.sequence(F.floor(F.unix_millis("valid_from") / bucket_ms),
+                             F.floor((F.unix_millis("valid_to") - 1) / bucket_ms))).alias("_bucket"))
+    closed = broadcast_if_small(closed, max_broadcast_rows).alias("p")
+    keyed = candidates.withColumn("_bucket", F.floor(t_ms / bucket_ms)).alias("c")
+    cond = (F.col("c._bucket") == F.col("p._bucket")) & in_interval(
+        F.col(f"c.{time_col}"), F.col("p.valid_from"), F.col("p.valid_to"))
+    in_closed = keyed.join(closed, cond, "inner").select("c.*", F.col("p.poll_id").alias("_poll")).drop("_bucket")
+    last = F.broadcast(spans.where(F.col("valid_to").isNull()).select("poll_id", "valid_from")).alias("l")
+    in_last = candidates.alias("c").join(last, F.col(f"c.{time_col}") >= F.col("l.valid_from"), "inner").select(
+        "c.*", F.col("l.poll_id").alias("_poll"))
+    return in_closed.unionByName(in_last)
+
+
 def match_rules_replacing(candidates: DataFrame, polls: DataFrame, time_col: str = "broker_time",
                           max_broadcast_rows: int | None = None) -> DataFrame:
     """Each candidate with its key's rule in the latest poll at or before
     ``time_col`` only: a rule missing from that poll is unknown."""
-    spans = broadcast_if_small(poll_intervals(polls), max_broadcast_rows).alias("p")
-    c = candidates.alias("c")
-    timed = c.join(spans, in_interval(F.col(f"c.{time_col}"), F.col("p.valid_from"), F.col("p.valid_to")), "inner")
-    timed = timed.select("c.*", F.col("p.poll_id").alias("_poll"))
+    timed = assign_polls(candidates, polls, time_col, max_broadcast_rows=max_broadcast_rows)
     versions = broadcast_if_small(rule_versions(polls), max_broadcast_rows).alias("v")
     t = timed.alias("t")
     cond = (F.col("t.rule_key") == F.col("v.point_id")) & (F.col("t._poll") == F.col("v.poll_id"))
