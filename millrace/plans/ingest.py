@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,11 +85,14 @@ def upsert_readings_table(spark: SparkSession, data_dir: str,
     run = run_folder(spark, "readings-upsert")
     table = readings_table(spark, f"{run}/readings", later_batch_wins=True)
     batches = batches_of(spark, data_dir)
-    rows = readings_of_batch(with_projection(explode_batches(batches)))
-    table.upsert(rows.where(F.col("broker_time") < F.lit(first_before)), 0)
-    second = rows.where(F.col("broker_time") >= F.lit(second_from))
-    table.upsert(second, 1)
-    table.upsert(second, 1)
+    rows = readings_of_batch(with_projection(explode_batches(batches))).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        table.upsert(rows.where(F.col("broker_time") < F.lit(first_before)), 0)
+        second = rows.where(F.col("broker_time") >= F.lit(second_from))
+        table.upsert(second, 1)
+        table.upsert(second, 1)
+    finally:
+        rows.unpersist()
     return table.read().select("UUID", "DEVICE_CODE", "MACHINE_STATE", "ACTIVE_ENERGY", "PRODUCTION", "CREATETIME")
 
 

@@ -15,11 +15,14 @@ through Spark, so any file system the cluster mounts works.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructType
 from pyspark.errors import AnalysisException
 
+from millrace.session import range_partitions
+
 BUCKET = "kt_bucket"
 VERSION = "kt_version"
 
@@ -33,51 +36,74 @@ class KeyedTable:
     """
 
     def __init__(self, spark: SparkSession, path: str, key_cols: list[str], schema: StructType,
-                 order: list[str] | None = None, buckets: int = 64,
+                 order: list[str] | None = None, buckets: int | None = None,
                  later_batch_wins: bool = False, first_write_wins: bool = False):
         self.spark = spark
         self.path = path.rstrip("/")
         self.key_cols = key_cols
         self.schema = schema
         self.order = order or []
-        self.buckets = buckets
+        self.buckets = buckets or range_partitions(spark)
         self.later_batch_wins = later_batch_wins
         self.first_write_wins = first_write_wins
+        self._versions: dict[int, set[int]] | None = None
 
     # ------------------------------------------------------------ reading
 
-    def _versions(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(self._stored_schema()).parquet(self.path)
-        except AnalysisException:
-            return None
-
     def _stored_schema(self) -> StructType:
         s = StructType(list(self.schema.fields))
         return s.add(BUCKET, IntegerType()).add(VERSION, LongType())
 
-    def _latest(self, stored: DataFrame, before: int | None) -> DataFrame:
-        if before is not None:
-            stored = stored.where(F.col(VERSION) < before)
-        latest = stored.groupBy(BUCKET).agg(F.max(VERSION).alias(VERSION))
-        return stored.join(latest, [BUCKET, VERSION], "left_semi")
+    def _stored_versions(self) -> dict[int, set[int]]:
+        """Versions written per bucket. Listed once from the files (one
+        listing, however many rows the table holds), then kept up to date by
+        this table's own writes."""
+        if self._versions is None:
+            self._versions = {}
+            try:
+                files = self.spark.read.schema(self._stored_schema()).parquet(self.path).inputFiles()
+            except AnalysisException:
+                files = []
+            for f in files:
+                parts = dict(p.split("=", 1) for p in f.split("/") if p.startswith((BUCKET + "=", VERSION + "=")))
+                if BUCKET in parts and VERSION in parts:
+                    self._versions.setdefault(int(parts[BUCKET]), set()).add(int(parts[VERSION]))
+        return self._versions
+
+    def _latest_folders(self, before: int | None, buckets: list[int] | None = None) -> list[str]:
+        """Folder of the newest version (below ``before``) of each bucket."""
+        folders = []
+        for bucket, versions in sorted(self._stored_versions().items()):
+            if buckets is not None and bucket not in buckets:
+                continue
+            older = [v for v in versions if before is None or v < before]
+            if older:
+                folders.append(f"{self.path}/{BUCKET}={bucket}/{VERSION}={max(older)}")
+        return folders
+
+    def _current(self, before: int | None, buckets: list[int] | None = None) -> DataFrame | None:
+        folders = self._latest_folders(before, buckets)
+        if not folders:
+            return None
+        return (self.spark.read.schema(self._stored_schema()).option("basePath", self.path)
+                .parquet(*folders))
 
     def read(self) -> DataFrame:
         """The table now: the latest version of every bucket."""
-        stored = self._versions()
-        if stored is None:
+        current = self._current(None)
+        if current is None:
             return self.spark.createDataFrame([], self.schema)
-        return self._latest(stored, None).select(*self.schema.fieldNames())
+        return current.select(*self.schema.fieldNames())
 
     def without_existing(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """``rows`` whose key the table did not hold before ``batch_id``; reads
         only the buckets the rows fall in."""
-        stored = self._versions()
+        keyed = rows.withColumn(BUCKET, self._bucket())
+        touched = sorted(r[0] for r in keyed.select(BUCKET).distinct().collect())
+        stored = self._current(batch_id, touched)
         if stored is None:
             return rows
-        keyed = rows.withColumn(BUCKET, self._bucket())
-        touched = keyed.select(BUCKET).distinct()
-        current = self._latest(stored, batch_id).join(touched, BUCKET, "left_semi").select(BUCKET, *self.key_cols)
+        current = stored.select(BUCKET, *self.key_cols)
         return keyed.join(current, [BUCKET, *self.key_cols], "left_anti").drop(BUCKET)
 
     # ------------------------------------------------------------ writing
@@ -95,20 +121,28 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Merge ``rows`` into the table as version ``batch_id``."""
         names = self.schema.fieldNames()
-        new = rows.select(*names).withColumn(BUCKET, self._bucket()).withColumn(VERSION, F.lit(batch_id).cast("long"))
-        stored = self._versions()
+        new = (rows.select(*names).withColumn(BUCKET, self._bucket())
+               .withColumn(VERSION, F.lit(batch_id).cast("long")).persist(StorageLevel.MEMORY_AND_DISK))
+        try:
+            self._merge(new, names, batch_id)
+        finally:
+            new.unpersist()
+
+    def _merge(self, new: DataFrame, names: list[str], batch_id: int) -> None:
+        touched = sorted(r[0] for r in new.select(BUCKET).distinct().collect())
+        stored = self._current(batch_id, touched)
         if stored is not None:
-            touched = new.select(BUCKET).distinct()
-            current = self._latest(stored, batch_id).join(touched, BUCKET, "left_semi")
-            new = current.unionByName(new)
+            new = stored.unionByName(new)
         payload = F.struct(*[c for c in names if c not in self.key_cols], VERSION)
         merged = new.groupBy(*self.key_cols, BUCKET).agg(F.max_by(payload, self._winner_order()).alias("_r"))
         out = merged.select(*self.key_cols, BUCKET,
                             *[F.col("_r")[c].alias(c) for c in names if c not in self.key_cols],
                             F.lit(batch_id).cast("long").alias(VERSION))
-        (out.select(*names, BUCKET, VERSION).write.mode("overwrite")
+        (out.select(*names, BUCKET, VERSION).repartition(BUCKET).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy(BUCKET, VERSION).parquet(self.path))
+        for bucket in touched:
+            self._stored_versions().setdefault(bucket, set()).add(batch_id)
 
 
 class BatchFolder:

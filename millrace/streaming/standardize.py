@@ -36,7 +36,6 @@ from millrace.schemas import ddl_schema
 from millrace.operators.standard import WIDE_FIELDS
 from millrace.operators.windows import mark_late, window_close, window_start
 from millrace.plans.standardize import (
-    greatest_uuid_per_rowkey,
     instant,
     masked_as_of_close,
     number_masked,
@@ -154,7 +153,7 @@ class StandardizeJob:
                     self.masked.write(numbered, batch_id)
                 if WIDE in self.outputs:
                     rows = masked.select("uuid", "timestamp", "tags", F.col("masked_map").alias("metric_map"))
-                    self.wide.upsert(greatest_uuid_per_rowkey(shape_wide(rows, self.wide_fields)), batch_id)
+                    self.wide.upsert(shape_wide(rows, self.wide_fields), batch_id)
             finally:
                 masked.unpersist()
 
