@@ -37,6 +37,7 @@ QUERIES: dict[str, Query] = {
     # messages
     "flatten_json_messages": messages.flatten_json_messages,
     "flatten_json_lossy": messages.flatten_json_lossy,
+    "rejected_json_payloads": messages.rejected_json_payloads,
     # alarm
     "filter_clutch_points": alarm.filter_clutch_points,
     "flatten_point_records": alarm.flatten_point_records,

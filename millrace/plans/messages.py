@@ -24,8 +24,8 @@ def flatten_json_lossy(spark: SparkSession, data_dir: str) -> DataFrame:
     return flatten_json(messages_of(spark, data_dir), lossy=True)
 
 
-def rejected_json_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Payloads that are not JSON objects, with the reason."""
+def rejected_json_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payloads that are not JSON objects, with their message id and the reason."""
     return rejected_payloads(messages_of(spark, data_dir))
 
 
