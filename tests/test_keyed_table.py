@@ -1,0 +1,56 @@
+"""Keyed table upserts: winners, replays, first-write-wins, touched buckets only."""
+
+from __future__ import annotations
+
+from pyspark.sql.types import StructType
+
+from millrace.sinks.keyed_table import KeyedTable
+from tests.streams_support import scratch
+
+
+
+def table(spark, **kw):
+    schema = StructType().add("k", "string").add("v", "string").add("u", "string")
+    return KeyedTable(spark, scratch("kt"), ["k"], schema, buckets=4, **kw)
+
+
+def rows(spark, data):
+    return spark.createDataFrame(data, "k string, v string, u string")
+
+
+def as_dict(t):
+    return {r["k"]: (r["v"], r["u"]) for r in t.read().collect()}
+
+
+def test_later_batch_wins_and_replay_is_harmless(spark):
+    t = table(spark, order=["u"], later_batch_wins=True)
+    t.upsert(rows(spark, [("a", "1", "x"), ("b", "1", "x"), ("a", "2", "y")]), 0)
+    assert as_dict(t) == {"a": ("2", "y"), "b": ("1", "x")}
+    second = rows(spark, [("a", "3", "a"), ("c", "3", "z")])
+    t.upsert(second, 1)
+    t.upsert(second, 1)
+    assert as_dict(t) == {"a": ("3", "a"), "b": ("1", "x"), "c": ("3", "z")}
+
+
+def test_order_only_ignores_batch_order(spark):
+    t = table(spark, order=["u"])
+    t.upsert(rows(spark, [("a", "1", "z")]), 0)
+    t.upsert(rows(spark, [("a", "2", "b")]), 1)
+    assert as_dict(t) == {"a": ("1", "z")}
+
+
+def test_first_write_wins_and_without_existing(spark):
+    t = table(spark, first_write_wins=True)
+    t.upsert(rows(spark, [("a", "1", "x")]), 0)
+    fresh = t.without_existing(rows(spark, [("a", "9", "x"), ("b", "2", "x")]), 1)
+    assert {r["k"] for r in fresh.collect()} == {"b"}
+    t.upsert(rows(spark, [("a", "9", "x"), ("b", "2", "x")]), 1)
+    assert as_dict(t) == {"a": ("1", "x"), "b": ("2", "x")}
+
+
+def test_reopened_table_sees_earlier_versions(spark):
+    t = table(spark, later_batch_wins=True)
+    t.upsert(rows(spark, [("a", "1", "x"), ("b", "1", "x")]), 0)
+    again = KeyedTable(spark, t.path, ["k"], t.schema, buckets=4, later_batch_wins=True)
+    again.upsert(rows(spark, [("a", "2", "x")]), 1)
+    assert as_dict(again) == {"a": ("2", "x"), "b": ("1", "x")}
