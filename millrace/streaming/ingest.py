@@ -48,16 +48,24 @@ def rejects_of_batch(projected: DataFrame) -> DataFrame:
 
 
 class IngestJob:
-    """Writes each micro-batch of batch messages to the readings table and the rejects folder."""
+    """Writes each micro-batch of batch messages to the readings table and the rejects folder.
 
-    def __init__(self, spark: SparkSession, table_path: str, rejects_path: str):
+    With ``strict`` a batch holding any item that cannot become a reading fails
+    instead, so nothing is quarantined silently.
+    """
+
+    def __init__(self, spark: SparkSession, table_path: str, rejects_path: str, strict: bool = False):
         self.table = readings_table(spark, table_path)
         self.rejects = BatchFolder(spark, rejects_path)
+        self.strict = strict
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         projected = with_projection(explode_batches(batch)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            self.rejects.write(rejects_of_batch(projected), batch_id)
+            rejects = rejects_of_batch(projected)
+            if self.strict and not rejects.isEmpty():
+                raise ValueError(f"batch {batch_id} holds items that cannot become readings")
+            self.rejects.write(rejects, batch_id)
             self.table.upsert(readings_of_batch(projected), batch_id)
         finally:
             projected.unpersist()
