@@ -1,4 +1,4 @@
-"""Joins against reference data whose size is checked before it is broadcast.
+"""Joins against lookup data whose size is checked before it is broadcast.
 
 Rule and whitelist state grows with the plant, so it is only broadcast after a
 row count proves it small; beyond the limit the join stays a shuffle join,
@@ -31,5 +31,5 @@ def broadcast_if_small(small: DataFrame, max_rows: int | None = None) -> DataFra
 
 def lookup_join(big: DataFrame, small: DataFrame, on: list[str] | Column, how: str = "inner",
                 max_rows: int | None = None) -> DataFrame:
-    """Join ``big`` to reference data ``small``, broadcasting it only when proven small."""
+    """Join ``big`` to lookup data ``small``, broadcasting it only when proven small."""
     return big.join(broadcast_if_small(small, max_rows), on, how)

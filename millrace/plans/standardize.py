@@ -27,7 +27,6 @@ from millrace.operators.standard import (
 from millrace.operators.whitelist import approved_points, join_allowances, listed_at, mask_metrics
 from millrace.operators.windows import (
     COPIES,
-    collapse_copies,
     expand_copies,
     expand_with_seq,
     mark_late,
@@ -139,10 +138,10 @@ def masked_final(readings: DataFrame, polls: DataFrame) -> DataFrame:
 
 def whitelisted_wide_rows(readings: DataFrame, polls: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Every whitelisted reading (repeats included) masked by the final
-    whitelist and widened under its row key, plus the ``keep`` columns."""
-    collapsed = collapse_copies(readings, ["received_at", "uuid"])
-    masked = masked_final(collapsed, polls)
-    return expand_copies(shape_wide(masked, BATCH_WIDE_FIELDS, [*(keep or []), COPIES]))
+    whitelist and widened under its row key, plus the ``keep`` columns. Row
+    by row after one broadcast (or shuffle) join: no shuffle of the readings
+    otherwise."""
+    return shape_wide(masked_final(readings, polls), BATCH_WIDE_FIELDS, keep)
 
 
 def whitelisted_wide_rows_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -249,11 +248,9 @@ def masked_as_of_close(kept: DataFrame, polls: DataFrame) -> DataFrame:
 def whitelist_as_of_window_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per metric of every reading (repeats included) of a device listed
     when the reading's window closed; unapproved values blanked."""
-    readings = readings_of(spark, data_dir, ["uuid", "received_at", "timestamp", "tags", "metrics"])
-    collapsed = collapse_copies(readings, ["received_at", "uuid"])
-    masked = masked_as_of_close(with_device(collapsed), polls_of(spark, data_dir))
-    rows = masked.select("uuid", "device", COPIES, F.explode("masked_map").alias("metric", "value"))
-    return expand_copies(rows)
+    readings = readings_of(spark, data_dir, ["uuid", "timestamp", "tags", "metrics"])
+    masked = masked_as_of_close(with_device(readings), polls_of(spark, data_dir))
+    return masked.select("uuid", "device", F.explode("masked_map").alias("metric", "value"))
 
 
 def number_masked(masked: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Polled reference tables: re-run a snapshot query every period, keep every poll.
+"""Polled lookup tables: re-run a snapshot query every period, keep every poll.
 
 Rule and whitelist tables live in a relational database and are read whole,
 every few minutes. A poll that fails is logged and retried at the next period;
