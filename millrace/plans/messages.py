@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from millrace.operators.json_leaves import flatten_json, rejected_payloads
 from millrace.sources.avro import decode_messages
-from millrace.sources.tables import JSON_MESSAGES, read_table
+from millrace.sources.tables import JSON_MESSAGES, read_table, spread
 
 
 def messages_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, JSON_MESSAGES).select("message_id", "payload")
+    return spread(read_table(spark, data_dir, JSON_MESSAGES).select("message_id", "payload"))
 
 
 def flatten_json_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +35,7 @@ def decoded_batch_readings(messages: DataFrame, schema_text: str | None,
     built-in batch schema when empty or unparseable): uuid, timestamp, the
     device's EAM code, the number of meters and the sum of their active
     energy (NULL without meters). Rejected messages give no rows."""
-    decoded = decode_messages(messages, schema_text, keep=keep)
+    decoded = decode_messages(spread(messages), schema_text, keep=keep)
     items = decoded.where(F.col("reject").isNull()).select(*(keep or []), F.explode("message").alias("item"))
     meters = F.col("item")["metrics"]["meters"]
     energy = F.aggregate(meters, F.lit(0.0), lambda acc, m: acc + m["energy"]["activeEnergy"])
@@ -49,7 +49,7 @@ def decoded_batch_readings(messages: DataFrame, schema_text: str | None,
 
 def decoded_point_readings(messages: DataFrame, schema_text: str, keep: list[str] | None = None) -> DataFrame:
     """Point readings of binary single-record messages decoded with ``schema_text``."""
-    decoded = decode_messages(messages, schema_text, keep=keep, fallback=None)
+    decoded = decode_messages(spread(messages), schema_text, keep=keep, fallback=None)
     m = F.col("message")
     return decoded.where(F.col("reject").isNull()).select(
         *(keep or []), m["uuid"].alias("uuid"), m["timestamp"].alias("timestamp"),

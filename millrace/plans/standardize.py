@@ -36,7 +36,7 @@ from millrace.operators.windows import (
     window_close,
     window_start,
 )
-from millrace.sources.tables import GROUPED_READINGS, WHITELIST_POLLS, read_table
+from millrace.sources.tables import GROUPED_READINGS, WHITELIST_POLLS, read_table, spread
 
 # Wide columns the batch shaping writes.
 BATCH_WIDE_FIELDS = ["UUID", "TIMESTAMP", "DEVICEEAMCODE", "DEVICECODE", "MACHINESTATUS",
@@ -73,7 +73,7 @@ def standard_records(readings: DataFrame) -> DataFrame:
 
 def standardize_grouped_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every grouped reading as a standard record."""
-    return standard_records(readings_of(spark, data_dir, ["uuid", "timestamp", "tags", "metrics"]))
+    return standard_records(spread(readings_of(spark, data_dir, ["uuid", "timestamp", "tags", "metrics"])))
 
 
 def distinct_readings(readings: DataFrame) -> DataFrame:
@@ -146,7 +146,7 @@ def whitelisted_wide_rows(readings: DataFrame, polls: DataFrame, keep: list[str]
 
 def whitelisted_wide_rows_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every whitelisted reading (repeats included) masked and widened under its row key."""
-    readings = readings_of(spark, data_dir, ["uuid", "received_at", "timestamp", "tags", "metrics"])
+    readings = spread(readings_of(spark, data_dir, ["uuid", "received_at", "timestamp", "tags", "metrics"]))
     return whitelisted_wide_rows(readings, polls_of(spark, data_dir))
 
 
@@ -248,7 +248,7 @@ def masked_as_of_close(kept: DataFrame, polls: DataFrame) -> DataFrame:
 def whitelist_as_of_window_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per metric of every reading (repeats included) of a device listed
     when the reading's window closed; unapproved values blanked."""
-    readings = readings_of(spark, data_dir, ["uuid", "timestamp", "tags", "metrics"])
+    readings = spread(readings_of(spark, data_dir, ["uuid", "timestamp", "tags", "metrics"]))
     masked = masked_as_of_close(with_device(readings), polls_of(spark, data_dir))
     return masked.select("uuid", "device", F.explode("masked_map").alias("metric", "value"))
 
