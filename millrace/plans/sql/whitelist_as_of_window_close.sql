@@ -7,7 +7,7 @@ rows AS (SELECT row_number() OVER () AS rid, uuid, "timestamp", metrics, CASE WH
 listed AS (SELECT rows.* FROM rows JOIN devices d ON rows.device = d.equipment WHERE d.listed_since <= rows.c),
 groups AS (SELECT rid, unnest(map_entries(metrics)) AS ge FROM listed),
 entries AS (SELECT rid, ge.key AS grp, unnest(map_entries(ge.value)) AS me FROM groups),
-merged AS (SELECT rid, me.key AS name, first(me.value ORDER BY grp DESC) AS val FROM entries GROUP BY rid, me.key)
+merged AS (SELECT rid, me.key AS name, me.value AS val FROM entries)
 SELECT l.uuid, l.device, m.name AS metric,
        CASE WHEN p.unique_id IS NOT NULL THEN m.val ELSE '' END AS "value"
 FROM listed l JOIN merged m ON l.rid = m.rid

@@ -24,7 +24,7 @@ from millrace.operators.standard import (
     upper_names,
     wide_columns,
 )
-from millrace.operators.whitelist import approved_points, join_allowances, listed_at, mask_metrics
+from millrace.operators.whitelist import allowed_at, approved_points, join_allowances, listed_at, mask_metrics
 from millrace.operators.windows import (
     COPIES,
     expand_copies,
@@ -246,11 +246,16 @@ def masked_as_of_close(kept: DataFrame, polls: DataFrame) -> DataFrame:
 
 
 def whitelist_as_of_window_close(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per metric of every reading (repeats included) of a device listed
-    when the reading's window closed; unapproved values blanked."""
+    """One row per metric of every group of every reading (repeats included)
+    of a device listed when the reading's window closed; unapproved values blanked."""
     readings = spread(readings_of(spark, data_dir, ["uuid", "timestamp", "tags", "metrics"]))
-    masked = masked_as_of_close(with_device(readings), polls_of(spark, data_dir))
-    return masked.select("uuid", "device", F.explode("masked_map").alias("metric", "value"))
+    joined = join_allowances(with_device(readings), polls_of(spark, data_dir))
+    close = window_close(F.col("timestamp"))
+    listed = joined.where(listed_at(F.col("listed_since"), close))
+    entries = F.flatten(F.transform(F.map_values(F.col("metrics")), F.map_entries))
+    rows = listed.select("uuid", "device", "allowed", close.alias("close"), F.explode(entries).alias("e"))
+    value = F.when(allowed_at(F.col("allowed"), F.upper(F.col("e.key")), F.col("close")), F.col("e.value"))
+    return rows.select("uuid", "device", F.col("e.key").alias("metric"), value.otherwise(F.lit("")).alias("value"))
 
 
 def number_masked(masked: DataFrame) -> DataFrame:
