@@ -31,8 +31,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from millrace.schemas import ddl_schema
-
 from millrace.operators.standard import WIDE_FIELDS
 from millrace.operators.windows import mark_late, window_close, window_start
 from millrace.plans.standardize import (
@@ -43,14 +41,15 @@ from millrace.plans.standardize import (
     shape_wide,
     with_device,
 )
+from millrace.schemas import ddl_schema
 from millrace.sinks.keyed_table import BatchFolder, KeyedTable
 
 READING_COLUMNS = ["uuid", "received_at", "timestamp", "tags", "metrics"]
 OPEN_SCHEMA_DDL = (
     "uuid string, received_at timestamp, timestamp long, tags map<string,string>, "
     "metrics map<string,map<string,string>>, copies long")
-HIGH_WATER_SCHEMA_DDL = ("high_water long")
-REORDERED_SCHEMA_DDL = ("device string, window_start timestamp, seq int, uuid string, timestamp long")
+HIGH_WATER_SCHEMA_DDL = "high_water long"
+REORDERED_SCHEMA_DDL = "device string, window_start timestamp, seq int, uuid string, timestamp long"
 MASKED_SCHEMA_DDL = (
     "device string, window_start timestamp, seq int, uuid string, "
     "metric_map map<string,string>, points array<string>")
