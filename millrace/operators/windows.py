@@ -86,19 +86,23 @@ def prior_high_water(df: DataFrame, order_cols: list[str], value_col: str,
 
 def mark_late(readings: DataFrame, ts_col: str = "timestamp", arrival: list[str] | None = None,
               carried_max: Column | None = None) -> DataFrame:
-    """Collapses copies by arrival key and adds ``prior_max`` (largest
-    timestamp that arrived strictly earlier), ``window_start_ms`` and ``late``.
+    """Adds ``prior_max`` (largest timestamp that arrived strictly earlier),
+    ``window_start_ms`` and ``late`` to every reading, copies included.
 
     A reading is late when its window's close (start + 40 s) is at or behind
     ``prior_max``: the watermark, 10 s behind the highest timestamp seen, has
-    passed the window's end. ``carried_max`` adds a high-water mark from
-    earlier input, as a stream carries it between micro-batches.
+    passed the window's end. Copies share an arrival key and arrive together.
+    The running maximum is computed on the arrival keys alone (copies combined
+    map-side), then joined back, so the readings themselves are shuffled once.
+    ``carried_max`` adds a high-water mark from earlier input, as a stream
+    carries it between micro-batches.
     """
     arrival = arrival or ARRIVAL
-    collapsed = collapse_copies(readings, arrival)
-    marked = prior_high_water(collapsed, arrival, ts_col)
+    keys = readings.groupBy(*arrival).agg(F.max(ts_col).alias("_arrival_max"))
+    prior = prior_high_water(keys, arrival, "_arrival_max").drop("_arrival_max")
     if carried_max is not None:
-        marked = marked.withColumn("prior_max", F.greatest(F.col("prior_max"), carried_max))
+        prior = prior.withColumn("prior_max", F.greatest(F.col("prior_max"), carried_max))
+    marked = readings.join(prior, arrival, "inner")
     close = window_close(F.col(ts_col))
     return marked.select(
         "*", window_start(F.col(ts_col)).alias("window_start_ms"),

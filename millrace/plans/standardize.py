@@ -27,7 +27,6 @@ from millrace.operators.standard import (
 from millrace.operators.whitelist import allowed_at, approved_points, join_allowances, listed_at, mask_metrics
 from millrace.operators.windows import (
     COPIES,
-    expand_copies,
     expand_with_seq,
     mark_late,
     null_safe_on,
@@ -196,11 +195,10 @@ def late_marked(spark: SparkSession, data_dir: str, cols: list[str]) -> DataFram
 def late_rows_by_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings a 10 s watermark drops: their window had closed when they arrived."""
     marked = late_marked(spark, data_dir, [])
-    late = marked.where(F.col("late")).select(
+    return marked.where(F.col("late")).select(
         "uuid", "received_at", "timestamp",
         (F.col("prior_max") - 10_000).alias("watermark"),
-        (F.col("window_start_ms") + 30_000).alias("window_end"), COPIES)
-    return expand_copies(late)
+        (F.col("window_start_ms") + 30_000).alias("window_end"))
 
 
 def accepted(marked: DataFrame) -> DataFrame:
@@ -215,15 +213,15 @@ def open_windows_at_end(spark: SparkSession, data_dir: str) -> DataFrame:
     high = readings.select(F.max("timestamp")).scalar()
     kept = accepted(mark_late(readings))
     open_rows = kept.where(window_close(F.col("timestamp")) > high)
-    counts = open_rows.groupBy("device", "window_start_ms").agg(F.sum(COPIES).alias("rows"))
+    counts = open_rows.groupBy("device", "window_start_ms").agg(F.count(F.lit(1)).alias("rows"))
     return counts.select("device", instant(F.col("window_start_ms")).alias("window_start"),
                          F.col("rows").cast("long"))
 
 
 def reorder_accepted(kept: DataFrame) -> DataFrame:
     """Accepted readings numbered within (device, window)."""
-    keyed = kept.select("device", "window_start_ms", "timestamp", "uuid", COPIES)
-    ordered = ordered_windows(keyed, ["device", "window_start_ms"], count_col=COPIES)
+    keyed = kept.select("device", "window_start_ms", "timestamp", "uuid")
+    ordered = ordered_windows(keyed, ["device", "window_start_ms"])
     return ordered.select("device", instant(F.col("window_start_ms")).alias("window_start"), "seq", "uuid", "timestamp")
 
 
@@ -261,7 +259,7 @@ def whitelist_as_of_window_close(spark: SparkSession, data_dir: str) -> DataFram
 def number_masked(masked: DataFrame) -> DataFrame:
     """Masked accepted readings numbered within (device, window), one row per copy."""
     keyed = masked.groupBy("device", "window_start_ms", "timestamp", "uuid").agg(
-        F.any_value(F.struct("masked_map", "points", "tags")).alias("_r"), F.sum(COPIES).alias(COPIES))
+        F.any_value(F.struct("masked_map", "points", "tags")).alias("_r"), F.count(F.lit(1)).alias(COPIES))
     keyed = keyed.select("device", "window_start_ms", "timestamp", "uuid",
                          F.col("_r")["masked_map"].alias("metric_map"), F.col("_r")["points"].alias("points"),
                          F.col("_r")["tags"].alias("tags"), COPIES)

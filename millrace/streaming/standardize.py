@@ -6,9 +6,9 @@ moves once per micro-batch, so late decisions would depend on where batch
 boundaries fall; this job keeps the decision per arrival instead. Each
 micro-batch:
 
-1. collapses copies and marks late readings against the running maximum of
-   earlier arrivals, starting from the high-water mark carried from earlier
-   batches;
+1. marks late readings against the running maximum of earlier arrivals
+   (copies arrive together), starting from the high-water mark carried from
+   earlier batches;
 2. adds the accepted readings to the rows of still-open windows;
 3. emits every window whose close the new high-water mark has reached: rows
    numbered in event-time order, whitelist applied as of the window close,
@@ -47,7 +47,7 @@ from millrace.sinks.keyed_table import BatchFolder, KeyedTable
 READING_COLUMNS = ["uuid", "received_at", "timestamp", "tags", "metrics"]
 OPEN_SCHEMA_DDL = (
     "uuid string, received_at timestamp, timestamp long, tags map<string,string>, "
-    "metrics map<string,map<string,string>>, copies long")
+    "metrics map<string,map<string,string>>")
 HIGH_WATER_SCHEMA_DDL = "high_water long"
 REORDERED_SCHEMA_DDL = "device string, window_start timestamp, seq int, uuid string, timestamp long"
 MASKED_SCHEMA_DDL = (

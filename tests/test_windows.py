@@ -40,8 +40,13 @@ def test_mark_late_matches_brute_force(spark, seed):
     rows = random_readings(seed)
     df = spark.createDataFrame(rows, "uuid string, arrival long, timestamp long, device string")
     df = df.selectExpr("uuid", "timestamp_millis(arrival) AS received_at", "timestamp", "device")
-    marked = {(r["received_at"], r["uuid"]): (r["prior_max"], r["late"], r["copies"])
-              for r in mark_late(df, arrival=["received_at", "uuid"]).collect()}
+    marked_rows = mark_late(df, arrival=["received_at", "uuid"]).collect()
+    assert len(marked_rows) == len(rows)
+    copies = {}
+    for r in marked_rows:
+        copies[(r["received_at"], r["uuid"])] = copies.get((r["received_at"], r["uuid"]), 0) + 1
+    marked = {(r["received_at"], r["uuid"]): (r["prior_max"], r["late"], copies[(r["received_at"], r["uuid"])])
+              for r in marked_rows}
     prior = brute_prior(rows)
     counts = {}
     for r in rows:
