@@ -4,11 +4,12 @@ Readings are grouped per device into 30-second windows aligned to the epoch.
 A watermark with 10 seconds of allowed disorder closes a window once a reading
 10 seconds past its end has arrived; readings for a closed window are late.
 
-Everything here is written for hot keys. Copies are collapsed by a grouped
-aggregate (combined map-side) before any shuffle. The arrival-order running
-maximum is a range-partitioned scan, so no single task sees more than its
-share of the arrivals. In-window numbering works on per-millisecond counts, so
-a hot device window is split across tasks by timestamp.
+Everything here is written for hot keys. The arrival-order running maximum
+is computed on arrival keys alone (copies combined map-side by a grouped
+aggregate) with a range-partitioned scan, so no single task sees more than its
+share of the arrivals, and joined back to the readings in one shuffle.
+In-window numbering works on per-millisecond counts of distinct readings, so a
+hot device window is split across tasks by timestamp.
 """
 
 from __future__ import annotations
