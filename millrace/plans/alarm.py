@@ -32,6 +32,7 @@ from millrace.operators.rules import (
     stringify_rows,
 )
 from millrace.operators.periods import alarm_periods, hash_snapshots, upsert_store
+from millrace.session import run_folder
 from millrace.sources.tables import ALARM_RULE_POLLS, HASH_EXPORTS, POINT_READINGS, read_table
 
 # Columns of a polled alarm-rule row, as the rule query returns them.
@@ -168,11 +169,15 @@ def alarm_periods_from_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_alarm_period_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest store snapshot with the newest period per key written into it."""
+    """Write the newest period per key into the latest store snapshot, field by
+    field, store the result as a new snapshot and return it as read back."""
     exports = read_table(spark, data_dir, HASH_EXPORTS)
     latest = exports.select(F.max("snapshot_id")).scalar()
     store = exports.where(F.col("snapshot_id") == latest).select("hash_key", "field", "value").distinct()
-    return upsert_store(store, alarm_periods(detect_point_alarms_batch(spark, data_dir)))
+    updated = upsert_store(store, alarm_periods(detect_point_alarms_batch(spark, data_dir)))
+    folder = f"{run_folder(spark, 'period-store')}/store"
+    updated.write.parquet(folder)
+    return spark.read.parquet(folder)
 
 
 def alarms_as_text(alarms: DataFrame) -> DataFrame:
