@@ -60,3 +60,47 @@ def test_alarm_rows_append_over_jdbc(spark):
     append_jdbc(alarm_rows(texts), url, "ALARMS", DERBY, batch_size=1)
     back = spark.read.jdbc(url, "ALARMS", properties=DERBY).collect()
     assert sorted(r["alarm_text"] for r in back) == ['{"recordId":"r1"}', '{"recordId":"r2"}']
+
+
+def test_alarm_job_matches_against_polled_rules(spark):
+    from millrace.streaming.alarm import AlarmJob
+    from tests.streams_support import file_stream, write_parts
+
+    url = "jdbc:derby:memory:rules_live;create=true"
+    rule_columns = ("point_id string, device_eam_code string, collection_point_code string, threshold double, "
+                    "alarm_level int, alarm_id string, alarm_name string, alarm_system string, updated_at timestamp")
+    start = dt.datetime(2026, 3, 2, 6, 0, tzinfo=dt.timezone.utc)
+    # Made-up rule and readings: one rule whose threshold drops between the two polls.
+    rule = ("EAM1|TEMP", "EAM1", "TEMP", 80.0, 2, "AL1", "Temperature high", "MES", start)
+    spark.createDataFrame([rule], rule_columns).write.mode("overwrite").jdbc(url, "ALARM_RULES", properties=DERBY)
+    clock = Clock()
+    run = scratch("live")
+    poller = SnapshotPoller(spark, jdbc_query(spark, url, "SELECT * FROM ALARM_RULES", DERBY), f"{run}/polls",
+                            clock=clock)
+    point_columns = ("uuid string, timestamp long, broker_time timestamp, "
+                     "device struct<device_eam_code:string,device_code:string,plant_code:string>, "
+                     "point struct<collection_point_code:string,collection_point_set:string,value:double,"
+                     "unit:string,quality:string>, samples array<struct<offset_ms:int,value:double>>")
+
+    def reading(uuid, minutes, value):
+        at = start + dt.timedelta(minutes=minutes)
+        return (uuid, int(at.timestamp() * 1000), at, ("EAM1", "D1", "P1"), ("TEMP", "0", value, "degC", "GOOD"), [])
+
+    first = spark.createDataFrame([reading("a", 1, 70.0), reading("b", 2, 90.0)], point_columns)
+    second = spark.createDataFrame([reading("c", 6, 70.0)], point_columns)
+    write_parts([first], f"{run}/points")
+
+    def rules_now():
+        return poller.refreshed_history()
+
+    job = AlarmJob(spark, f"{run}/job", rules_now)
+    schema = first.schema
+    job.start(file_stream(spark, f"{run}/points", schema), f"{run}/checkpoint").awaitTermination()
+    changed = rule[:3] + (60.0,) + rule[4:]
+    spark.createDataFrame([changed], rule_columns).write.mode("overwrite").option("truncate", "true") \
+        .jdbc(url, "ALARM_RULES", properties=DERBY)
+    clock.now += dt.timedelta(minutes=5)
+    write_parts([second], f"{run}/points", start=1)
+    job.start(file_stream(spark, f"{run}/points", schema), f"{run}/checkpoint").awaitTermination()
+    alarms = {r["recordId"]: r["currentValue"] for r in job.alarms().collect()}
+    assert alarms == {"b": "90.000", "c": "70.000"}
