@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.operators.flatten import leaf_columns
+from millrace.operators.flatten import flatten_record
 
 MESSAGE_COLUMNS = ["topic_partition", "topic_offset", "broker_time"]
 
@@ -33,9 +33,7 @@ def explode_batches(batches: DataFrame) -> DataFrame:
 
 def item_leaves(items: DataFrame, item: str = "item", keep: list[str] | None = None) -> DataFrame:
     """Every leaf of the item record under its bare name, first meter only."""
-    dtype = items.schema[item].dataType
-    return items.select(*[F.col(k) for k in keep or []],
-                        *[c.alias(n) for n, c in leaf_columns(F.col(item), dtype)])
+    return flatten_record(items, item, keep)
 
 
 def with_projection(items: DataFrame, item: str = "item") -> DataFrame:

@@ -54,11 +54,6 @@ def collapse_copies(df: DataFrame, key_cols: list[str], count_col: str = COPIES)
     return agg.select(*key_cols, *[F.col("_row")[c].alias(c) for c in others], count_col)
 
 
-def expand_copies(df: DataFrame, count_col: str = COPIES) -> DataFrame:
-    """Undo ``collapse_copies``: each row repeated ``count_col`` times."""
-    return df.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col(count_col)))).drop("_copy", count_col)
-
-
 def prior_high_water(df: DataFrame, order_cols: list[str], value_col: str,
                      out_col: str = "prior_max", ranges: int | None = None) -> DataFrame:
     """Adds the largest ``value_col`` among rows strictly earlier in

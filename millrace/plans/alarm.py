@@ -178,8 +178,3 @@ def refresh_alarm_period_store(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = f"{run_folder(spark, 'period-store')}/store"
     updated.write.parquet(folder)
     return spark.read.parquet(folder)
-
-
-def alarms_as_text(alarms: DataFrame) -> DataFrame:
-    return alarms.select("recordId", alarm_json(alarms).alias("alarm_text"))
-
