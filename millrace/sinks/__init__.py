@@ -1,0 +1 @@
+"""Where results go: keyed Parquet tables, per-batch folders, JDBC tables."""

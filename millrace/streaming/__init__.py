@@ -1,0 +1 @@
+"""The jobs as Structured Streaming queries (foreachBatch) and the watermark window stage."""
