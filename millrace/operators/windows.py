@@ -8,8 +8,8 @@ Everything here is written for hot keys. The arrival-order running maximum
 is computed on arrival keys alone (copies combined map-side by a grouped
 aggregate) with a range-partitioned scan, so no single task sees more than its
 share of the arrivals, and joined back to the readings in one shuffle.
-In-window numbering works on per-millisecond counts of distinct readings, so a
-hot device window is split across tasks by timestamp.
+In-window numbering is a running count over the same kind of range scan, so a
+hot device window, even a burst of equal timestamps, is split across tasks.
 """
 
 from __future__ import annotations
@@ -54,30 +54,43 @@ def collapse_copies(df: DataFrame, key_cols: list[str], count_col: str = COPIES)
     return agg.select(*key_cols, *[F.col("_row")[c].alias(c) for c in others], count_col)
 
 
-def prior_high_water(df: DataFrame, order_cols: list[str], value_col: str,
-                     out_col: str = "prior_max", ranges: int | None = None) -> DataFrame:
-    """Adds the largest ``value_col`` among rows strictly earlier in
-    ``order_cols`` order (NULL for the first row). Keys must be distinct.
+def exclusive_prefix(df: DataFrame, order_cols: list[str], value_col: str, out_col: str,
+                     how: str = "max", ranges: int | None = None) -> DataFrame:
+    """Adds ``out_col``: the ``how`` ("max" or "sum") of ``value_col`` over all
+    rows strictly earlier in ``order_cols`` order (NULL for the first row).
+    Rows must be distinct in ``order_cols``.
 
     Rows are range-partitioned by the order (checkpointed so the ranges stay
     fixed between the two passes below), scanned per range, and each range
-    starts from the maximum of the ranges before it: a small table with one
-    row per range.
+    starts from the aggregate of the ranges before it: a small table with one
+    row per range. A hot key or group is split across ranges like any other.
     """
+    agg = {"max": F.max, "sum": F.sum}[how]
     spark = df.sparkSession
     checkpoint_root(spark)
     n = ranges or range_partitions(spark)
     ranged = (df.repartitionByRange(n, *order_cols)
               .withColumn("_range", F.spark_partition_id())
               .checkpoint(eager=True))
-    range_max = ranged.groupBy("_range").agg(F.max(value_col).alias("_range_max"))
+    per_range = ranged.groupBy("_range").agg(agg(value_col).alias("_range_total"))
     earlier_ranges = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    before = range_max.select("_range", F.max("_range_max").over(earlier_ranges).alias("_before_range"))
+    before = per_range.select("_range", agg("_range_total").over(earlier_ranges).alias("_before_range"))
     earlier_rows = Window.partitionBy("_range").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
-    local = ranged.withColumn("_before_local", F.max(value_col).over(earlier_rows))
+    local = ranged.withColumn("_before_local", agg(value_col).over(earlier_rows))
     out = local.join(F.broadcast(before), "_range")
-    return (out.withColumn(out_col, F.greatest("_before_local", "_before_range"))
-            .drop("_range", "_before_local", "_before_range"))
+    if how == "max":
+        combined = F.greatest("_before_local", "_before_range")
+    else:
+        both_null = F.col("_before_local").isNull() & F.col("_before_range").isNull()
+        combined = F.when(~both_null, F.coalesce("_before_local", F.lit(0)) + F.coalesce("_before_range", F.lit(0)))
+    return out.withColumn(out_col, combined).drop("_range", "_before_local", "_before_range")
+
+
+def prior_high_water(df: DataFrame, order_cols: list[str], value_col: str,
+                     out_col: str = "prior_max", ranges: int | None = None) -> DataFrame:
+    """Adds the largest ``value_col`` among rows strictly earlier in
+    ``order_cols`` order (NULL for the first row). Keys must be distinct."""
+    return exclusive_prefix(df, order_cols, value_col, out_col, "max", ranges)
 
 
 def mark_late(readings: DataFrame, ts_col: str = "timestamp", arrival: list[str] | None = None,
@@ -111,19 +124,18 @@ def number_in_windows(df: DataFrame, group_cols: list[str], ts_col: str = "times
     ``ts_col`` then ``tie_col``), counting copies. Rows must be distinct in
     (group, ts, tie); ``count_col`` holds their multiplicity.
 
-    Two levels: offsets of each millisecond within the group (at most one row
-    per millisecond of the window), then offsets within the millisecond.
+    A running count over the global order (group, ts, tie), computed as a
+    range-partitioned scan, minus the count at the group's first row (a grouped
+    minimum, combined map-side). No group, however hot, is numbered in one task.
     """
-    per_ts = df.groupBy(*group_cols, ts_col).agg(F.sum(count_col).alias("_n_ts"))
-    ts_order = Window.partitionBy(*group_cols).orderBy(ts_col).rowsBetween(Window.unboundedPreceding, -1)
-    per_ts = per_ts.select(*group_cols, ts_col,
-                           F.coalesce(F.sum("_n_ts").over(ts_order), F.lit(0)).alias("_off_ts"))
-    tie_order = Window.partitionBy(*group_cols, ts_col).orderBy(tie_col).rowsBetween(Window.unboundedPreceding, -1)
-    within = df.withColumn("_off_tie", F.coalesce(F.sum(count_col).over(tie_order), F.lit(0)))
-    keys = [*group_cols, ts_col]
-    joined = within.alias("_w").join(per_ts.alias("_t"), null_safe_on("_w", "_t", keys), "inner")
-    joined = joined.select(*[F.col(f"_w.{c}") for c in within.columns], F.col("_t._off_ts"))
-    return joined.withColumn("seq_start", (F.col("_off_ts") + F.col("_off_tie")).cast("long")).drop("_off_ts", "_off_tie")
+    order = [*group_cols, ts_col, tie_col]
+    counted = exclusive_prefix(df, order, count_col, "_before", "sum")
+    counted = counted.withColumn("_before", F.coalesce(F.col("_before"), F.lit(0)))
+    starts = counted.groupBy(*group_cols).agg(F.min("_before").alias("_group_start"))
+    joined = counted.alias("_w").join(starts.alias("_g"), null_safe_on("_w", "_g", group_cols), "inner")
+    joined = joined.select(*[F.col(f"_w.{c}") for c in counted.columns], F.col("_g._group_start"))
+    return (joined.withColumn("seq_start", (F.col("_before") - F.col("_group_start")).cast("long"))
+            .drop("_before", "_group_start"))
 
 
 def expand_with_seq(df: DataFrame, count_col: str = COPIES) -> DataFrame:

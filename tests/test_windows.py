@@ -91,3 +91,12 @@ def test_collapse_counts_copies(spark):
     df = spark.createDataFrame([("a", 1, "x"), ("a", 1, "x"), ("b", 1, "y")], "k string, t long, p string")
     got = {(r["k"], r["copies"]) for r in collapse_copies(df, ["k", "t"]).collect()}
     assert got == {("a", 2), ("b", 1)}
+
+
+def test_one_hot_group_with_equal_timestamps_spans_ranges(spark):
+    # Made-up burst: one device window, 600 readings at two timestamps, some copies.
+    rows = [(f"u{i:04d}", 1000 + (i % 2), "HOT", 0) for i in range(600)] + [("u0007", 1001, "HOT", 0)] * 3
+    df = spark.createDataFrame(rows, "uuid string, timestamp long, device string, w long")
+    got = [(r["seq"], r["timestamp"], r["uuid"]) for r in ordered_windows(df, ["device", "w"]).orderBy("seq").collect()]
+    expected = [(i + 1, ts, u) for i, (u, ts, _, _) in enumerate(sorted(rows, key=lambda r: (r[1], r[0])))]
+    assert got == expected
