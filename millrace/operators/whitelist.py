@@ -37,7 +37,7 @@ def join_allowances(records: DataFrame, polls: DataFrame, device_col: str = "dev
                     max_broadcast_rows: int | None = None) -> DataFrame:
     """Records of listed devices with their device's allowances (a semi-join
     that also brings the allow map along)."""
-    allow = broadcast_if_small(device_allowances(polls), max_broadcast_rows)
+    allow = broadcast_if_small(device_allowances(polls), max_broadcast_rows, weight=F.size("allowed"))
     joined = records.join(allow, records[device_col] == allow["equipment"], "inner")
     return joined.drop("equipment")
 
