@@ -50,3 +50,18 @@ def test_period_store_keeps_other_fields_and_keys(spark, sf001):
     alarmed = {"alarm:" + r["ruleRowkey"] for r in detect_point_alarms_batch(spark, sf001).collect()}
     for key in alarmed:
         assert all((key, f) in store for f in ["UUID", "startTime", "endTime", "alarmSystem", "alarmId", "alarmIdName"])
+
+
+def test_alarm_stream_with_replace_on_refresh(spark, odd):
+    from millrace.plans.alarm import alarm_rules_replace_on_refresh
+
+    points = read_table(spark, odd, POINT_READINGS)
+    polls = rule_polls_of(spark, odd)
+    run = scratch("alarm-replace")
+    write_parts(arrival_parts(points, "broker_time", 2), f"{run}/points")
+    job = AlarmJob(spark, f"{run}/job", lambda: polls, replace_on_refresh=True)
+    job.start(file_stream(spark, f"{run}/points", points.schema), f"{run}/checkpoint").awaitTermination()
+    streamed = {(r["recordId"], r["ruleRowkey"], r["alarmId"]) for r in job.alarms().collect()}
+    expected = {(r["recordId"], r["ruleRowkey"], r["alarmId"])
+                for r in alarm_rules_replace_on_refresh(spark, odd).collect()}
+    assert streamed == expected
