@@ -65,3 +65,17 @@ def test_alarm_stream_with_replace_on_refresh(spark, odd):
     expected = {(r["recordId"], r["ruleRowkey"], r["alarmId"])
                 for r in alarm_rules_replace_on_refresh(spark, odd).collect()}
     assert streamed == expected
+
+
+def test_alarm_stream_keeps_the_period_store(spark, odd):
+    from millrace.operators.periods import latest_period_per_key, period_entries
+    from millrace.plans.alarm import alarm_periods_from_points
+
+    points = read_table(spark, odd, POINT_READINGS)
+    polls = rule_polls_of(spark, odd)
+    run = scratch("alarm-periods")
+    write_parts(arrival_parts(points, "broker_time", 3), f"{run}/points")
+    job = AlarmJob(spark, f"{run}/job", lambda: polls, keep_periods=True)
+    job.start(file_stream(spark, f"{run}/points", points.schema), f"{run}/checkpoint").awaitTermination()
+    expected = period_entries(latest_period_per_key(alarm_periods_from_points(spark, odd)))
+    assert spark_rows(job.period_store()) == spark_rows(expected)
