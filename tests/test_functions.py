@@ -115,3 +115,10 @@ def test_processing_stamp(spark):
     assert one(spark, processing_stamp(clock)) == "1772434800"
     assert one(spark, processing_stamp(clock.replace(tzinfo=None))) == "1772434800"
     assert int(one(spark, processing_stamp())) > 1772434800
+
+
+def test_other_zones(spark):
+    ms = parse_epoch_ms(F.lit("2024-01-01 05:30:00"), zone="Asia/Kolkata")
+    assert one(spark, ms) == 1704067200000
+    assert one(spark, format_epoch_ms(F.lit(1704067200000), zone="Asia/Kolkata")) == "2024-01-01 05:30:00"
+    assert one(spark, format_epoch_ms(F.lit(1711846800000), zone="Europe/Berlin")) == "2024-03-31 03:00:00"
