@@ -33,11 +33,16 @@ class KeyedTable:
     ``order`` decides which row of a key wins (greatest wins). With
     ``later_batch_wins`` the batch id is compared first, so a later batch
     overwrites; with ``first_write_wins`` the earliest write of a key is kept.
+
+    Buckets are a hash of the key by default. ``bucket_of`` replaces that with
+    any expression of the key columns alone (say its time part), so that a
+    batch of recent keys rewrites only the recent buckets.
     """
 
     def __init__(self, spark: SparkSession, path: str, key_cols: list[str], schema: StructType,
                  order: list[str] | None = None, buckets: int | None = None,
-                 later_batch_wins: bool = False, first_write_wins: bool = False):
+                 later_batch_wins: bool = False, first_write_wins: bool = False,
+                 bucket_of: Column | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.key_cols = key_cols
@@ -46,6 +51,7 @@ class KeyedTable:
         self.buckets = buckets or range_partitions(spark)
         self.later_batch_wins = later_batch_wins
         self.first_write_wins = first_write_wins
+        self.bucket_of = bucket_of
         self._versions: dict[int, set[int]] | None = None
 
     # ------------------------------------------------------------ reading
@@ -109,6 +115,8 @@ class KeyedTable:
     # ------------------------------------------------------------ writing
 
     def _bucket(self) -> Column:
+        if self.bucket_of is not None:
+            return self.bucket_of.cast("int")
         return F.pmod(F.xxhash64(*[F.col(c) for c in self.key_cols]), F.lit(self.buckets)).cast("int")
 
     def _winner_order(self) -> Column:
@@ -168,3 +176,16 @@ class BatchFolder:
             return self.spark.read.schema(full).format(self.fmt).load(self.path)
         except AnalysisException:
             return self.spark.createDataFrame([], full)
+
+
+# Hash salts per day of a time-clustered bucket.
+SALTS_PER_DAY = 16
+MS_PER_DAY = 86_400_000
+
+
+def time_clustered_bucket(epoch_ms: Column, key: Column, salts_per_day: int = SALTS_PER_DAY) -> Column:
+    """A bucket number from the day of ``epoch_ms`` and a hash salt of ``key``:
+    keys of one day spread over ``salts_per_day`` buckets, and upserts of
+    recent keys touch only recent buckets."""
+    day = F.floor(epoch_ms / F.lit(MS_PER_DAY))
+    return day * F.lit(salts_per_day) + F.pmod(F.xxhash64(key), F.lit(salts_per_day))

@@ -40,6 +40,10 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     one row group does. Large inputs already split into many partitions and
     pass through without a shuffle. For row-by-row jobs whose work is CPU-bound."""
     want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < want:
+    try:
+        current = df.rdd.getNumPartitions()
+    except NotImplementedError:
+        return df
+    if current < want:
         return df.repartition(want)
     return df

@@ -54,3 +54,19 @@ def test_reopened_table_sees_earlier_versions(spark):
     again = KeyedTable(spark, t.path, ["k"], t.schema, buckets=4, later_batch_wins=True)
     again.upsert(rows(spark, [("a", "2", "x")]), 1)
     assert as_dict(again) == {"a": ("2", "x"), "b": ("1", "x")}
+
+
+def test_time_clustered_buckets_touch_only_recent_days(spark):
+    from pyspark.sql import functions as F
+
+    from millrace.sinks.keyed_table import time_clustered_bucket
+
+    day = 86_400_000
+    schema = StructType().add("k", "string").add("t", "long").add("v", "string")
+    t = KeyedTable(spark, scratch("kt-time"), ["k"], schema, later_batch_wins=True,
+                   bucket_of=time_clustered_bucket(F.col("t"), F.col("k"), salts_per_day=2))
+    t.upsert(spark.createDataFrame([(f"a{i}", i * day, "1") for i in range(5)], "k string, t long, v string"), 0)
+    t.upsert(spark.createDataFrame([("a4", 4 * day, "2"), ("b", 4 * day + 5, "2")], "k string, t long, v string"), 1)
+    rewritten = {b for b, versions in t._stored_versions().items() if 1 in versions}
+    assert rewritten and all(b // 2 == 4 for b in rewritten)
+    assert {r["k"]: r["v"] for r in t.read().collect()} == {"a0": "1", "a1": "1", "a2": "1", "a3": "1", "a4": "2", "b": "2"}
