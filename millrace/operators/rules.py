@@ -138,15 +138,24 @@ def in_interval(t: Column, start: Column, end: Column) -> Column:
     return (t >= start) & (end.isNull() | (t < end))
 
 
-def match_rules_as_of(candidates: DataFrame, polls: DataFrame, time_col: str = "broker_time",
-                      max_broadcast_rows: int | None = None) -> DataFrame:
+def prepared_intervals(polls: DataFrame, max_broadcast_rows: int | None = None) -> DataFrame:
+    """Rule validity intervals, persisted and broadcast when proven small: the
+    lookup side of ``match_rules_as_of``, reusable while the polls are unchanged."""
+    return broadcast_if_small(rule_intervals(polls), max_broadcast_rows)
+
+
+def match_rules_as_of(candidates: DataFrame, polls: DataFrame | None, time_col: str = "broker_time",
+                      max_broadcast_rows: int | None = None, intervals: DataFrame | None = None) -> DataFrame:
     """Each candidate with the rule known at its ``time_col``: the version of
     its key from the latest poll at or before that time that holds the key.
 
     An equi-join on the key with a range condition; each reading meets exactly
-    one interval of its key.
+    one interval of its key. ``intervals`` (from ``prepared_intervals``) skips
+    rebuilding them from the polls.
     """
-    intervals = broadcast_if_small(rule_intervals(polls), max_broadcast_rows).alias("r")
+    if intervals is None:
+        intervals = prepared_intervals(polls, max_broadcast_rows)
+    intervals = intervals.alias("r")
     c = candidates.alias("c")
     cond = (F.col("c.rule_key") == F.col("r.point_id")) & in_interval(
         F.col(f"c.{time_col}"), F.col("r.valid_from"), F.col("r.valid_to"))

@@ -33,11 +33,19 @@ def device_allowances(polls: DataFrame) -> DataFrame:
         F.min("since_ms").alias("listed_since"))
 
 
-def join_allowances(records: DataFrame, polls: DataFrame, device_col: str = "device",
-                    max_broadcast_rows: int | None = None) -> DataFrame:
+def prepared_allowances(polls: DataFrame, max_broadcast_rows: int | None = None) -> DataFrame:
+    """Device allowances, persisted and broadcast when their listed pairs are
+    proven few: the lookup side of ``join_allowances``, reusable while the
+    polls are unchanged."""
+    return broadcast_if_small(device_allowances(polls), max_broadcast_rows, weight=F.size("allowed"))
+
+
+def join_allowances(records: DataFrame, polls: DataFrame | None, device_col: str = "device",
+                    max_broadcast_rows: int | None = None, allowances: DataFrame | None = None) -> DataFrame:
     """Records of listed devices with their device's allowances (a semi-join
-    that also brings the allow map along)."""
-    allow = broadcast_if_small(device_allowances(polls), max_broadcast_rows, weight=F.size("allowed"))
+    that also brings the allow map along). ``allowances`` (from
+    ``prepared_allowances``) skips rebuilding them from the polls."""
+    allow = allowances if allowances is not None else prepared_allowances(polls, max_broadcast_rows)
     joined = records.join(allow, records[device_col] == allow["equipment"], "inner")
     return joined.drop("equipment")
 

@@ -110,16 +110,17 @@ def evaluate_threshold_alarms(spark: SparkSession, data_dir: str, condition: Col
     return alarms.select("recordId", alarm_json(alarms).alias("alarm_text"))
 
 
-def point_alarms(points: DataFrame, polls: DataFrame, condition: Column | None = None,
-                 replace_on_refresh: bool = False) -> DataFrame:
+def point_alarms(points: DataFrame, polls: DataFrame | None, condition: Column | None = None,
+                 replace_on_refresh: bool = False, intervals: DataFrame | None = None) -> DataFrame:
     """Alarms of the Alarm job: each reading against the rules known at its
     arrival (every poll so far, deleted rules kept), or with
-    ``replace_on_refresh`` only against the latest poll's rules."""
+    ``replace_on_refresh`` only against the latest poll's rules. ``intervals``
+    reuses prepared rule intervals."""
     candidates = alarm_candidates(points)
     if replace_on_refresh:
         matched = match_rules_replacing(candidates, polls)
     else:
-        matched = match_rules_as_of(candidates, polls)
+        matched = match_rules_as_of(candidates, polls, intervals=intervals)
     return evaluate_alarms(matched, condition)
 
 

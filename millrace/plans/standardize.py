@@ -231,11 +231,11 @@ def reorder_with_late_drop_batch(readings: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- whitelist as of window close
 
-def masked_as_of_close(kept: DataFrame, polls: DataFrame) -> DataFrame:
+def masked_as_of_close(kept: DataFrame, polls: DataFrame | None, allowances: DataFrame | None = None) -> DataFrame:
     """Accepted readings of devices listed when their window closed, with
     metric_map masked and points approved as of that close."""
     records = kept.withColumn("metric_map", merged_metrics(F.col("metrics")))
-    joined = join_allowances(records, polls)
+    joined = join_allowances(records, polls, allowances=allowances)
     close = window_close(F.col("timestamp"))
     listed = joined.where(listed_at(F.col("listed_since"), close))
     return listed.select(

@@ -32,6 +32,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from millrace.operators.standard import WIDE_FIELDS
+from millrace.operators.whitelist import prepared_allowances
 from millrace.operators.windows import mark_late, window_close, window_start
 from millrace.plans.standardize import (
     instant,
@@ -77,9 +78,13 @@ class StandardizeJob:
     """Per-micro-batch Standardize with carried high-water mark and open windows."""
 
     def __init__(self, spark: SparkSession, run_dir: str, whitelist_polls: Callable[[], DataFrame],
-                 outputs: tuple[str, ...] = (REORDERED, MASKED, WIDE), wide_fields: list[str] | None = None):
+                 outputs: tuple[str, ...] = (REORDERED, MASKED, WIDE), wide_fields: list[str] | None = None,
+                 state_version: Callable[[], object] | None = None):
         self.spark = spark
         self.whitelist_polls = whitelist_polls
+        self.state_version = state_version
+        self._allowances: DataFrame | None = None
+        self._allowances_version: object = None
         self.outputs = outputs
         self.wide_fields = wide_fields or WIDE_FIELDS
         self.high_water = BatchFolder(spark, f"{run_dir}/state/high_water")
@@ -146,12 +151,23 @@ class StandardizeJob:
         self.high_water.write(self.spark.createDataFrame([(high,)], ddl_schema(HIGH_WATER_SCHEMA_DDL)), batch_id)
         self.last_batch = batch_id
 
+    def _prepared_allowances(self) -> DataFrame:
+        """Device allowances from the whitelist polls, reused across batches while
+        ``state_version`` is unchanged (rebuilt every batch without one)."""
+        version = self.state_version() if self.state_version is not None else None
+        if self._allowances is None or self.state_version is None or version != self._allowances_version:
+            if self._allowances is not None:
+                self._allowances.unpersist()
+            self._allowances = prepared_allowances(self.whitelist_polls())
+            self._allowances_version = version
+        return self._allowances
+
     def _emit(self, closed: DataFrame, batch_id: int) -> None:
         closed = with_device(closed).withColumn("window_start_ms", window_start(F.col("timestamp")))
         if REORDERED in self.outputs:
             self.reordered.write(reorder_accepted(closed), batch_id)
         if MASKED in self.outputs or WIDE in self.outputs:
-            masked = masked_as_of_close(closed, self.whitelist_polls()).persist(StorageLevel.MEMORY_AND_DISK)
+            masked = masked_as_of_close(closed, None, self._prepared_allowances()).persist(StorageLevel.MEMORY_AND_DISK)
             try:
                 if MASKED in self.outputs:
                     numbered = number_masked(masked).select(

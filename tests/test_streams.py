@@ -96,3 +96,21 @@ def test_alarm_stream_equals_batch(spark, odd):
     assert published.count() == expected.count()
     outputs = job.outputs()
     assert outputs.groupBy("output").count().collect() and outputs.count() == 2 * expected.count()
+
+
+def test_prepared_whitelist_is_reused_while_the_polls_are_unchanged(spark, sf0001):
+    readings = readings_of(spark, sf0001, COLS)
+    polls = polls_of(spark, sf0001)
+    calls = []
+
+    def read_polls():
+        calls.append(1)
+        return polls
+
+    parts = arrival_parts(readings, "received_at", 3)
+    job = StandardizeJob(spark, scratch("cache"), read_polls, (WIDE,), state_version=lambda: "v1")
+    for i, part in enumerate(parts):
+        job.process(part, i)
+    job.flush()
+    assert len(calls) == 1
+    assert_same(job.wide_rows(), standardize_wide_rows_batch(readings, polls))
