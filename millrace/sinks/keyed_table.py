@@ -35,8 +35,9 @@ class KeyedTable:
     overwrites; with ``first_write_wins`` the earliest write of a key is kept.
 
     Buckets are a hash of the key by default. ``bucket_of`` replaces that with
-    any expression of the key columns alone (say its time part), so that a
-    batch of recent keys rewrites only the recent buckets.
+    any expression that is the same for every row of a key (say the key's time
+    part, or the event time of the reading a key names), so that a batch of
+    recent keys rewrites only the recent buckets.
     """
 
     def __init__(self, spark: SparkSession, path: str, key_cols: list[str], schema: StructType,
