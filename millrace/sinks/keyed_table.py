@@ -171,6 +171,14 @@ class BatchFolder:
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
          .format(self.fmt).save(self.path))
 
+    def read_batch(self, schema: StructType, batch_id: int) -> DataFrame:
+        """The rows written for one batch, read from its own folder only (an
+        empty batch leaves no folder and reads as no rows)."""
+        try:
+            return self.spark.read.schema(schema).format(self.fmt).load(f"{self.path}/batch_id={batch_id}")
+        except AnalysisException:
+            return self.spark.createDataFrame([], schema)
+
     def read(self, schema: StructType) -> DataFrame:
         full = StructType(list(schema.fields)).add("batch_id", LongType())
         try:

@@ -94,11 +94,19 @@ class StandardizeJob:
         self.wide = KeyedTable(spark, f"{run_dir}/{WIDE}", ["rowkey"], wide_schema(self.wide_fields), order=["UUID"],
                                bucket_of=rowkey_bucket())
         self.last_batch = -1
+        self._last_state: tuple[int, int | None] | None = None
 
     # ------------------------------------------------------------ state
 
     def _state_before(self, batch_id: int) -> tuple[int | None, int | None]:
-        """(version, high-water mark) of the latest state written before ``batch_id``."""
+        """(version, high-water mark) of the latest state written before ``batch_id``.
+
+        The version this job wrote last is remembered, so a running stream
+        never lists its state folders; after a restart, or when a batch is
+        replayed, the folders are listed once.
+        """
+        if self._last_state is not None and batch_id == self._last_state[0] + 1:
+            return self._last_state
         rows = (self.high_water.read(ddl_schema(HIGH_WATER_SCHEMA_DDL)).where(F.col("batch_id") < batch_id)
                 .orderBy(F.col("batch_id").desc()).limit(1).collect())
         if not rows:
@@ -108,8 +116,7 @@ class StandardizeJob:
     def _open_before(self, version: int | None) -> DataFrame:
         if version is None:
             return self.spark.createDataFrame([], ddl_schema(OPEN_SCHEMA_DDL))
-        stored = self.open_rows.read(ddl_schema(OPEN_SCHEMA_DDL))
-        return stored.where(F.col("batch_id") == version).drop("batch_id")
+        return self.open_rows.read_batch(ddl_schema(OPEN_SCHEMA_DDL), version)
 
     # ------------------------------------------------------------ batches
 
@@ -134,6 +141,7 @@ class StandardizeJob:
                 remaining = still_open.where(~is_closed)
             self.open_rows.write(remaining, batch_id)
             self.high_water.write(self.spark.createDataFrame([(high,)], ddl_schema(HIGH_WATER_SCHEMA_DDL)), batch_id)
+            self._last_state = (batch_id, high)
             self._emit(closed, batch_id)
         finally:
             still_open.unpersist()
@@ -149,6 +157,7 @@ class StandardizeJob:
         self._emit(remaining, batch_id)
         self.open_rows.write(remaining.limit(0), batch_id)
         self.high_water.write(self.spark.createDataFrame([(high,)], ddl_schema(HIGH_WATER_SCHEMA_DDL)), batch_id)
+        self._last_state = (batch_id, high)
         self.last_batch = batch_id
 
     def _prepared_allowances(self) -> DataFrame:
