@@ -129,7 +129,10 @@ class StandardizeJob:
         still_open = self._open_before(version).unionByName(kept)
         still_open = still_open.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            batch_max = readings.agg(F.max("timestamp")).first()[0]
+            # The new high-water mark needs no second pass over the batch: a late
+            # reading's timestamp is below an earlier arrival's, so the maximum
+            # over the open rows (cached) and the carried mark covers the batch.
+            batch_max = still_open.agg(F.max("timestamp")).first()[0]
             known = [v for v in (carried, batch_max) if v is not None]
             high = max(known) if known else None
             if high is None:
