@@ -15,6 +15,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from struct import pack
 from typing import NamedTuple
 
 import numpy as np
@@ -31,7 +32,9 @@ END_ID = 1
 LEAST_PIECE = 256
 BLOCK = 1024
 MOST_BLOCKS = 10_000
-KNOWN_WORDS = 300_000
+KNOWN_WORDS = 500_000
+NEW_WORDS = 400_000
+MARKS = ".,;:!?#$%&*()"
 MOST_BROADCAST_ROWS = 1_000_000
 
 
@@ -69,8 +72,10 @@ class Tokenizer:
     """Ids of whole texts as little-endian 32-bit numbers.
 
     Where white-space characters stand alone, a tokenizer that splits before
-    white space gives each word the same ids in any text; those are kept for
-    the first ``KNOWN_WORDS`` words. Other texts are encoded whole.
+    white space gives each word the same ids in any text. Those ids are kept
+    for words that come back: a new word waits among ``NEW_WORDS`` others, and
+    joins up to ``KNOWN_WORDS`` known ones when it is met again. Other texts
+    are encoded whole.
     """
 
     def __init__(self, path: str):
@@ -80,29 +85,58 @@ class Tokenizer:
         self.encoder = Encoder.from_file(path)
         self.special = [t.content for t in self.encoder.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
+        self.new: dict[str, bytes] = {}
+        self.marks: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        encoded = self.encoder.encode_batch(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in encoded]
+        encoded = self.encoder.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(e.ids, "<u4").tobytes() if len(e) > 99 else pack(f"<{len(e)}I", *e.ids) for e in encoded]
+
+    def learn(self, words: set[str]) -> dict[str, bytes]:
+        """Ids of words that aren't known yet; marks at a word's end have ids of their own."""
+        ids: dict[str, bytes] = {}
+        ended, first = [], set()
+        for word in words:
+            stem = word.rstrip(MARKS)
+            if len(stem) < len(word) and stem.isalpha():
+                ended.append((word, stem, word[len(stem):]))
+                word = stem
+            if word not in self.known:
+                first.add(word)
+        for word in [w for w in first if w in self.new]:
+            ids[word] = self.new.pop(word)
+        kept = dict(ids)
+        first.difference_update(ids)
+        new = dict(zip(first, self.encode([" " + w for w in first])))
+        ids |= new
+        for word, stem, marks in ended:
+            if marks not in self.marks:
+                self.marks[marks] = self.encode([marks])[0]
+            ids[word] = (ids.get(stem) or self.known[stem]) + self.marks[marks]
+            if stem in self.known:
+                kept[word] = ids[word]
+        if len(self.known) < KNOWN_WORDS:
+            self.known.update(kept)
+        if len(self.new) > NEW_WORDS:
+            self.new.clear()
+        self.new.update(new)
+        return ids
 
     def __call__(self, texts: list[str]) -> list[bytes]:
-        out: list[bytes] = []
-        for text in texts:
-            if WIDE_SPACE.search(text) or any(s in text for s in self.special):
-                out += self.encode([text])
-                continue
-            first, *words = text.split(" ")
-            known = self.known
-            new = list({w for w in words if w not in known})
-            ids = dict(zip(new, self.encode([" " + w for w in new]))) if new else {}
-            if len(known) < KNOWN_WORDS:
-                known.update(ids)
-            get = known.get
-            out.append(self.encode([first])[0] + b"".join([get(w) or ids[w] for w in words]))
+        plain = [not (WIDE_SPACE.search(t) or any(s in t for s in self.special)) for t in texts]
+        # a plain text starts with a word of its own, without white space before it
+        split = [t.split(" ") if p else [t] for t, p in zip(texts, plain)]
+        starts = self.encode([words.pop(0) for words in split])
+        known = self.known
+        ids = self.learn(set().union(*split).difference(known))
+        passing = ids.keys() - known.keys()
+        known.update(ids)
+        out = [start + b"".join(map(known.__getitem__, words)) for start, words in zip(starts, split)]
+        for word in passing:
+            del known[word]
         return out
 
 
-
 @lru_cache(maxsize=1)
 def _tokenizer(path: str) -> Tokenizer:
     return Tokenizer(path)
@@ -115,7 +149,7 @@ def tokenized(docs: DataFrame, tokenizer_path: str, end_id: int = END_ID) -> Dat
         tokenizer, end = _tokenizer(tokenizer_path), np.array([end_id], "<u4").tobytes()
         part, queued = TaskContext.get().partitionId(), {}
         for batch in batches:
-            for at in range(0, len(batch), 500):
+            for at in range(0, len(batch), 250):
                 rows = batch.iloc[at:at + 500]
                 ids = [i + end for i in tokenizer([t or "" for t in rows["text"]])]
                 before = []
