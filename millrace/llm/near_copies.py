@@ -18,7 +18,7 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.components import components
@@ -76,19 +76,21 @@ def _near_codewords() -> np.ndarray:
     return np.array([(found[r] + [-1] * 5)[:6] for r in range(2048)])
 
 
-def golay_keys(fingerprints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(row, key) of every key of the given fingerprints (int64)."""
+def golay_keys(fingerprints: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Every key of the given fingerprints (int64): row, key, and whether each of its two codewords is the nearest."""
     codes = []
     for first, width in SEGMENTS:
         part = (fingerprints >> first) & ((1 << width) - 1)
         errors = _near_codewords()[_remainder(part)]
         codes.append(np.where(errors >= 0, (part[:, None] ^ errors) >> 11, -1))
-    rows, keys = [], []
+    rows, keys, first, second = [], [], [], []
     for table, (a, b) in enumerate(combinations(range(3), 2)):
         row, i, j = np.nonzero((codes[a] >= 0)[:, :, None] & (codes[b] >= 0)[:, None, :])
         rows.append(row)
         keys.append(table << 24 | codes[a][row, i] << 12 | codes[b][row, j])
-    return np.concatenate(rows), np.concatenate(keys)
+        first.append(i == 0)
+        second.append(j == 0)
+    return np.concatenate(rows), np.concatenate(keys), np.concatenate(first), np.concatenate(second)
 
 
 def _keyed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -96,17 +98,35 @@ def _keyed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         values = batch["fingerprint"].to_numpy(np.int64)
         for at in range(0, len(values), 2000):
             part = values[at:at + 2000]
-            row, key = golay_keys(part)
-            yield pd.DataFrame({"key": key, "fingerprint": part[row]})
+            row, key, first, second = golay_keys(part)
+            yield pd.DataFrame({"key": key, "fingerprint": part[row], "first": first, "second": second})
+
+
+def _once(key: Column, differing: Column, first: Column, second: Column) -> Column:
+    """Whether a pair counts under this key: few of the many keys that close fingerprints share will do.
+
+    The table must be the first whose two segments differ in at most two bits
+    each, and equal segments must meet in their nearest codeword.
+    """
+    masks = [((1 << width) - 1) << start for start, width in SEGMENTS]
+    bits = [F.bit_count(differing.bitwiseAND(F.lit(m - (1 << 64) if m >> 63 else m))) for m in masks]
+    earlier, table = F.lit(False), F.shiftright(key, 24)
+    counts = F.lit(False)
+    for number, (a, b) in enumerate(combinations(range(3), 2)):
+        close = (bits[a] <= 2) & (bits[b] <= 2)
+        counts = counts | ((table == number) & close & ~earlier & (first | (bits[a] > 0)) & (second | (bits[b] > 0)))
+        earlier = earlier | close
+    return counts
 
 
 def linked_fingerprints(fingerprints: DataFrame, most_bits: int = MOST_BITS) -> DataFrame:
     """Pairs (a, b) of distinct fingerprints that differ in at most ``most_bits`` (up to 4) bits."""
     if not 0 <= most_bits <= MOST_BITS:
         raise ValueError(f"the keys find differences of up to {MOST_BITS} bits, not {most_bits}")
-    keyed = fingerprints.select("fingerprint").distinct().mapInPandas(_keyed, "key long, fingerprint long")
+    keyed = fingerprints.select("fingerprint").distinct().mapInPandas(_keyed, "key long, fingerprint long, first boolean, second boolean")
     a, b = keyed.alias("a"), keyed.alias("b")
-    near = F.bit_count(F.col("a.fingerprint").bitwiseXOR(F.col("b.fingerprint"))) <= most_bits
+    differing = F.col("a.fingerprint").bitwiseXOR(F.col("b.fingerprint"))
+    near = (F.bit_count(differing) <= most_bits) & _once(F.col("a.key"), differing, F.col("a.first"), F.col("a.second"))
     return (a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.fingerprint") < F.col("b.fingerprint")) & near)
             .select(F.col("a.fingerprint").alias("a"), F.col("b.fingerprint").alias("b")).distinct())
 
