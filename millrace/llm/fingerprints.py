@@ -90,7 +90,7 @@ def _ranged(rows: DataFrame) -> DataFrame:
     """``rows`` with ``range``, the rank of an interval of doc_id with about as many rows as any other; null ids: -1."""
     wanted = RANGES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ids = rows.select(F.col("doc_id").cast("double").alias("id"))
-    marks = sorted(set(ids.approxQuantile("id", [i / wanted for i in range(1, wanted)], 0.2 / wanted)))
+    marks = sorted(set(ids.approxQuantile("id", [i / wanted for i in range(1, wanted)], 0.2 / wanted))) or [0.0]
     cut = Bucketizer(splits=[float("-inf"), *marks, float("inf")], inputCol="_id", outputCol="_range", handleInvalid="keep")
     known = F.coalesce(F.col("doc_id").cast("double"), F.lit(0.0))
     return (cut.transform(rows.withColumn("_id", known))

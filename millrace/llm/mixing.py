@@ -93,9 +93,9 @@ def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_ep
     that repeat both id and text share evenly what they give together.
     """
     plan = mixed(docs, weights, most_epochs, seed).where("taken > 0").groupBy("key").agg(
-        F.first("size").alias("_size"), F.floor(F.avg("taken")).alias("_taken"))
+        F.first("size").alias("_size"), F.floor(F.avg("taken")).alias("_taken")).withColumnRenamed("key", "_planned")
     marked = docs.withColumn("_key", _key(seed))
-    taken = (marked.join(plan, marked["_key"] == plan["key"])
+    taken = (marked.join(plan, marked["_key"] == plan["_planned"])
              .withColumn("_epoch", F.explode(F.sequence(F.lit(1), F.ceil(F.col("_taken") / F.col("_size")))))
              .withColumn("_words", F.least(F.col("_size"), F.col("_taken") - (F.col("_epoch") - 1) * F.col("_size"))))
     pieces = F.split("text", WORD_END)
