@@ -30,9 +30,13 @@ class _Object(list):
     """A JSON object as its (name, value) members in document order."""
 
 
+def _not_json(name: str):
+    raise ValueError(f"{name} is not JSON")
+
+
 def _decode(text: str):
     return json.loads(text, object_pairs_hook=_Object, parse_float=_Number, parse_int=_Number,
-                      parse_constant=_Number)
+                      parse_constant=_not_json)
 
 
 def _compact(value) -> str:
@@ -92,17 +96,23 @@ def walk(obj: _Object, out: dict, lossy: bool) -> None:
 
 
 def payload_leaves(payload: str | None, lossy: bool = False) -> tuple[dict, str | None]:
-    """(leaves, reject reason) of one payload."""
+    """(leaves, reject reason) of one payload.
+
+    Text nested too deeply to read and names or values that are not Unicode
+    text (half of a surrogate pair) are rejected too."""
     if payload is None:
         return {}, NOT_JSON
+    out: dict = {}
     try:
         doc = _decode(payload)
-    except ValueError:
+        if not isinstance(doc, _Object):
+            return {}, NOT_AN_OBJECT
+        walk(doc, out, lossy)
+        for name, value in out.items():
+            name.encode()
+            value.encode()
+    except (ValueError, RecursionError):
         return {}, NOT_JSON
-    if not isinstance(doc, _Object):
-        return {}, NOT_AN_OBJECT
-    out: dict = {}
-    walk(doc, out, lossy)
     return out, None
 
 

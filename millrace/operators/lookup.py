@@ -26,6 +26,8 @@ def broadcast_if_small(small: DataFrame, max_rows: int | None = None, weight: Co
     """
     if max_rows is None:
         max_rows = int(small.sparkSession.conf.get(MAX_ROWS_SETTING, str(DEFAULT_MAX_ROWS)))
+    # a copy cached earlier for the same source may hold old rows
+    small.unpersist()
     small = small.persist(StorageLevel.MEMORY_AND_DISK)
     if weight is None:
         size = small.count()

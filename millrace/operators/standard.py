@@ -54,8 +54,9 @@ def normalised_name(name: Column) -> Column:
     return F.upper(F.replace(name, F.lit("_"), F.lit("")))
 
 
-def attribute_map(uuid: Column, timestamp: Column, metric_map: Column, tags: Column) -> Column:
-    """UUID, formatted TIMESTAMP, every metric and every tag under normalised names.
+def attribute_entries(uuid: Column, timestamp: Column, metric_map: Column, tags: Column) -> Column:
+    """UUID, formatted TIMESTAMP, every metric and every tag under normalised
+    names, as (key, value) entries of which the last of a name holds.
 
     Precedence on a name clash: tags beat metrics beat the two built-ins; two
     tags (or metrics) that normalise alike resolve to the original name that
@@ -67,11 +68,27 @@ def attribute_map(uuid: Column, timestamp: Column, metric_map: Column, tags: Col
     metric_entries = F.array_sort(F.coalesce(F.map_entries(metric_map), F.array().cast(ENTRY)))
     tag_entries = F.array_sort(F.coalesce(F.map_entries(tags), F.array().cast(ENTRY)))
     ordered = F.concat(builtins.cast(ENTRY), metric_entries, tag_entries)
-    renamed = F.transform(ordered, lambda e: F.struct(normalised_name(e["key"]).alias("key"),
-                                                      e["value"].alias("value")))
-    return last_value_map(renamed)
+    return F.transform(ordered, lambda e: F.struct(normalised_name(e["key"]).alias("key"), e["value"].alias("value")))
+
+
+def attribute_map(uuid: Column, timestamp: Column, metric_map: Column, tags: Column) -> Column:
+    """The ``attribute_entries`` as a map."""
+    return last_value_map(attribute_entries(uuid, timestamp, metric_map, tags))
+
+
+def latest_first(entries: Column) -> Column:
+    """Names and values of the entries as two arrays, last entry first, so that
+    the first place of a name is the one that holds. Looking a few names up
+    in them is cheaper than building a map."""
+    return F.struct(F.reverse(F.transform(entries, lambda e: e["key"])).alias("names"),
+                    F.reverse(F.transform(entries, lambda e: e["value"])).alias("values"))
+
+
+def latest_value(latest: Column, name: str) -> Column:
+    """Value of ``name`` in ``latest_first`` arrays, NULL if there is none."""
+    return F.get(latest["values"], (F.array_position(latest["names"], name) - 1).cast("int"))
 
 
-def wide_columns(attrs: Column, fields: list[str] | None = None) -> list[Column]:
-    """One text column per wide-table field, '' where the map lacks it."""
-    return [F.coalesce(F.try_element_at(attrs, F.lit(f)), F.lit("")).alias(f) for f in fields or WIDE_FIELDS]
+def wide_columns(latest: Column, fields: list[str] | None = None) -> list[Column]:
+    """One text column per wide-table field from ``latest_first`` arrays, '' where they lack it."""
+    return [F.coalesce(latest_value(latest, f), F.lit("")).alias(f) for f in fields or WIDE_FIELDS]

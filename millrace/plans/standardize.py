@@ -18,10 +18,13 @@ from pyspark.sql import functions as F
 from millrace.functions import salted_row_key
 from millrace.operators.standard import (
     WIDE_FIELDS,
+    attribute_entries,
     attribute_map,
     device_of,
     merged_metrics,
     upper_names,
+    latest_first,
+    latest_value,
     wide_columns,
 )
 from millrace.operators.whitelist import allowed_at, approved_points, join_allowances, listed_at, mask_metrics
@@ -92,8 +95,9 @@ def merge_record_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
 def pivot_wide_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading's attribute map spread over the wide-table columns."""
     readings = distinct_readings(readings_of(spark, data_dir, ["uuid", "received_at", "timestamp", "tags", "metrics"]))
-    attrs = attribute_map(F.col("uuid"), F.col("timestamp"), merged_metrics(F.col("metrics")), F.col("tags"))
-    return readings.select(attrs.alias("_attrs")).select(*wide_columns(F.col("_attrs"), WIDE_FIELDS))
+    entries = attribute_entries(F.col("uuid"), F.col("timestamp"), merged_metrics(F.col("metrics")), F.col("tags"))
+    return (readings.select(entries.alias("_entries")).select(latest_first(F.col("_entries")).alias("_latest"))
+            .select(*wide_columns(F.col("_latest"), WIDE_FIELDS)))
 
 
 # ---------------------------------------------------------------- whitelist (final state)
@@ -115,17 +119,17 @@ def mask_unlisted_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
                          approved_points(F.col("metric_map"), F.col("allowed")).alias("points"))
 
 
-def rowkey_of(attrs: Column, timestamp: Column) -> Column:
+def rowkey_of(latest: Column, timestamp: Column) -> Column:
     """Salted key from the merged DEVICECODE attribute and the raw timestamp."""
-    return salted_row_key(F.try_element_at(attrs, F.lit("DEVICECODE")), timestamp)
+    return salted_row_key(latest_value(latest, "DEVICECODE"), timestamp)
 
 
 def shape_wide(masked: DataFrame, fields: list[str], keep: list[str] | None = None) -> DataFrame:
     """(rowkey, *fields, *keep) for masked records carrying uuid, timestamp, metric_map and tags."""
-    attrs = attribute_map(F.col("uuid"), F.col("timestamp"), F.col("metric_map"), F.col("tags"))
-    with_attrs = masked.withColumn("_attrs", attrs)
-    return with_attrs.select(rowkey_of(F.col("_attrs"), F.col("timestamp")).alias("rowkey"),
-                             *wide_columns(F.col("_attrs"), fields), *(keep or []))
+    entries = attribute_entries(F.col("uuid"), F.col("timestamp"), F.col("metric_map"), F.col("tags"))
+    looked_up = masked.withColumn("_entries", entries).withColumn("_latest", latest_first(F.col("_entries")))
+    return looked_up.select(rowkey_of(F.col("_latest"), F.col("timestamp")).alias("rowkey"),
+                            *wide_columns(F.col("_latest"), fields), *(keep or []))
 
 
 def masked_final(readings: DataFrame, polls: DataFrame) -> DataFrame:
@@ -250,7 +254,7 @@ def whitelist_as_of_window_close(spark: SparkSession, data_dir: str) -> DataFram
     joined = join_allowances(with_device(readings), polls_of(spark, data_dir))
     close = window_close(F.col("timestamp"))
     listed = joined.where(listed_at(F.col("listed_since"), close))
-    entries = F.flatten(F.transform(F.map_values(F.col("metrics")), F.map_entries))
+    entries = F.flatten(F.transform(F.filter(F.map_values("metrics"), F.isnotnull), F.map_entries))
     rows = listed.select("uuid", "device", "allowed", close.alias("close"), F.explode(entries).alias("e"))
     value = F.when(allowed_at(F.col("allowed"), F.upper(F.col("e.key")), F.col("close")), F.col("e.value"))
     return rows.select("uuid", "device", F.col("e.key").alias("metric"), value.otherwise(F.lit("")).alias("value"))

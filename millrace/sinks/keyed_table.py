@@ -49,12 +49,28 @@ class KeyedTable:
         self.key_cols = key_cols
         self.schema = schema
         self.order = order or []
-        self.buckets = buckets or range_partitions(spark)
+        self._asked_buckets = buckets or range_partitions(spark)
+        self._buckets: int | None = None
         self.later_batch_wins = later_batch_wins
         self.first_write_wins = first_write_wins
         self.bucket_of = bucket_of
         self._versions: dict[int, set[int]] | None = None
 
+    @property
+    def buckets(self) -> int:
+        """Number of hash buckets, kept with the table: a key stays in its
+        bucket whatever the session's settings are when the table is reopened."""
+        if self._buckets is None:
+            folder = f"{self.path}-buckets"
+            try:
+                kept = self.spark.read.schema("buckets int").parquet(folder).first()
+            except AnalysisException:
+                kept = None
+            if kept is None:
+                self.spark.createDataFrame([(self._asked_buckets,)], "buckets int").coalesce(1).write.mode("overwrite").parquet(folder)
+            self._buckets = kept[0] if kept else self._asked_buckets
+        return self._buckets
+
     # ------------------------------------------------------------ reading
 
     def _stored_schema(self) -> StructType:
@@ -158,7 +174,7 @@ class BatchFolder:
     """Append-only output written per micro-batch under ``batch_id=b``.
 
     Rewriting a batch replaces its own folder only, so a replayed batch leaves
-    exactly one copy of its rows.
+    exactly one copy of its rows, and none if it has no rows now.
     """
 
     def __init__(self, spark: SparkSession, path: str, fmt: str = "parquet"):
@@ -167,13 +183,11 @@ class BatchFolder:
         self.fmt = fmt
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        (rows.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
-         .format(self.fmt).save(self.path))
+        rows.write.mode("overwrite").format(self.fmt).save(f"{self.path}/batch_id={batch_id}")
 
     def read_batch(self, schema: StructType, batch_id: int) -> DataFrame:
-        """The rows written for one batch, read from its own folder only (an
-        empty batch leaves no folder and reads as no rows)."""
+        """The rows written for one batch, read from its own folder only (a
+        batch that was never written reads as no rows)."""
         try:
             return self.spark.read.schema(schema).format(self.fmt).load(f"{self.path}/batch_id={batch_id}")
         except AnalysisException:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from millrace.operators.batches import explode_batches, project_readings, quarantined_items
 from millrace.operators.points import not_clutch
 from millrace.operators.rules import latest_rule_state, rule_intervals
-from millrace.operators.standard import attribute_map, merged_metrics, wide_columns
+from millrace.operators.standard import attribute_entries, latest_first, merged_metrics, wide_columns
 from millrace.operators.whitelist import approved_points, device_allowances, mask_metrics
 from millrace.operators.windows import window_start
 
@@ -39,8 +39,8 @@ def test_tags_beat_metrics_and_wide_columns(spark):
     df = spark.createDataFrame(
         [("u1", 1704067201000, {"op_code": "t", "device_code": "D1"}, {"process": {"op_code": "m", "x_y": "1"}})],
         "uuid string, timestamp long, tags map<string,string>, metrics map<string,map<string,string>>")
-    attrs = attribute_map(F.col("uuid"), F.col("timestamp"), merged_metrics(F.col("metrics")), F.col("tags"))
-    row = df.select(attrs.alias("a")).select(*wide_columns(F.col("a"), ["OPCODE", "XY", "TIMESTAMP", "PLANTCODE"])).first()
+    entries = attribute_entries(F.col("uuid"), F.col("timestamp"), merged_metrics(F.col("metrics")), F.col("tags"))
+    row = df.select(latest_first(entries).alias("a")).select(*wide_columns(F.col("a"), ["OPCODE", "XY", "TIMESTAMP", "PLANTCODE"])).first()
     assert row.asDict() == {"OPCODE": "t", "XY": "1", "TIMESTAMP": "2024-01-01 00:00:01", "PLANTCODE": ""}
 
 
