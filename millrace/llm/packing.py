@@ -32,8 +32,8 @@ END_ID = 1
 LEAST_PIECE = 256
 BLOCK = 1024
 MOST_BLOCKS = 10_000
-KNOWN_WORDS = 500_000
-NEW_WORDS = 400_000
+KNOWN_WORDS = 250_000
+NEW_WORDS = 150_000
 MARKS = ".,;:!?#$%&*()"
 MOST_BROADCAST_ROWS = 1_000_000
 
@@ -227,9 +227,9 @@ def packed(docs: DataFrame, tokenizer_path: str, length: int = LENGTH, least: in
     layout = Layout(np.array([totals[s] for s in queues], np.int64), length, least)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch, at in ((b, at) for b in batches for at in range(0, len(b), 250)):
             rows = []
-            for doc_id, source, first, ids, count in batch.itertuples(index=False, name=None):
+            for doc_id, source, first, ids, count in batch.iloc[at:at + 250].itertuples(index=False, name=None):
                 for start, n, sequence, offset in layout.pieces(queues[source], first, count):
                     rows.append((doc_id, source, start, n, ids[4 * start:4 * (start + n)], count, sequence, offset))
             yield pd.DataFrame(rows, columns=["doc_id", "source", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
