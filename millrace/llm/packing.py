@@ -29,11 +29,12 @@ from millrace.llm.tables import written
 WIDE_SPACE = re.compile(r"\s\s")
 LENGTH = 2048
 END_ID = 1
+AT_ONCE = 250  # documents a task works on together
 LEAST_PIECE = 256
 BLOCK = 1024
 MOST_BLOCKS = 10_000
-KNOWN_WORDS = 250_000
-NEW_WORDS = 150_000
+KNOWN_WORDS = 350_000
+NEW_WORDS = 200_000
 MARKS = ".,;:!?#$%&*()"
 MOST_BROADCAST_ROWS = 1_000_000
 
@@ -149,8 +150,8 @@ def tokenized(docs: DataFrame, tokenizer_path: str, end_id: int = END_ID) -> Dat
         tokenizer, end = _tokenizer(tokenizer_path), np.array([end_id], "<u4").tobytes()
         part, queued = TaskContext.get().partitionId(), {}
         for batch in batches:
-            for at in range(0, len(batch), 250):
-                rows = batch.iloc[at:at + 500]
+            for at in range(0, len(batch), AT_ONCE):
+                rows = batch.iloc[at:at + AT_ONCE]
                 ids = [i + end for i in tokenizer([t or "" for t in rows["text"]])]
                 before = []
                 for source, i in zip(rows["source"], ids):
@@ -227,9 +228,9 @@ def packed(docs: DataFrame, tokenizer_path: str, length: int = LENGTH, least: in
     layout = Layout(np.array([totals[s] for s in queues], np.int64), length, least)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch, at in ((b, at) for b in batches for at in range(0, len(b), 250)):
+        for batch, at in ((b, at) for b in batches for at in range(0, len(b), AT_ONCE)):
             rows = []
-            for doc_id, source, first, ids, count in batch.iloc[at:at + 250].itertuples(index=False, name=None):
+            for doc_id, source, first, ids, count in batch.iloc[at:at + AT_ONCE].itertuples(index=False, name=None):
                 for start, n, sequence, offset in layout.pieces(queues[source], first, count):
                     rows.append((doc_id, source, start, n, ids[4 * start:4 * (start + n)], count, sequence, offset))
             yield pd.DataFrame(rows, columns=["doc_id", "source", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])

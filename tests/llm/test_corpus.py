@@ -25,7 +25,7 @@ from millrace.llm.languages import with_language
 from millrace.llm.licences import with_licences
 from millrace.llm.mixing import mixed, mixed_documents, source_targets
 from millrace.llm.near_copies import linked_fingerprints, near_copy_groups, without_near_copies
-from millrace.llm.packing import packed
+from millrace.llm.packing import AT_ONCE, packed
 from millrace.llm.pages import main_texts
 from millrace.llm.secrets import redacted, span_list, with_secrets
 from millrace.llm.vectors import near_vectors
@@ -206,6 +206,13 @@ def test_packing_places_each_token_once(docs, empty):
     assert packed(empty, path).count() == 0
 
 
+def test_packing_keeps_count_of_many_documents_in_one_batch(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    many = spark.range(2 * AT_ONCE + 7).coalesce(1).selectExpr("id doc_id", "repeat('a word ', 1 + id % 90) text", "string(id % 3) source")
+    found = packed(many, path).groupBy("doc_id").agg(F.sum("length").alias("n"), F.first("doc_tokens").alias("tokens")).collect()
+    assert len(found) == 2 * AT_ONCE + 7 and all(r["n"] == r["tokens"] for r in found)
+
+
 def test_pages(spark, empty):
     page = ("<html><head><title>t</title><script>var a='</p>'</script></head><body><nav>menu</nav><div class='cookie notice'>ok?</div>"
             "{box}<p>First &amp; <b>best</b>\n text<br><p>Again.<form>send</form><div id=comments><p>me too</p></div><footer>f</footer></body>")
