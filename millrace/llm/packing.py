@@ -15,6 +15,8 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import compress, count
+from operator import not_
 from struct import pack
 from typing import NamedTuple
 
@@ -33,8 +35,7 @@ AT_ONCE = 250  # documents a task works on together
 LEAST_PIECE = 256
 BLOCK = 1024
 MOST_BLOCKS = 10_000
-KNOWN_WORDS = 350_000
-NEW_WORDS = 200_000
+KNOWN_WORDS = 500_000
 MARKS = ".,;:!?#$%&*()"
 MOST_BROADCAST_ROWS = 1_000_000
 
@@ -73,10 +74,9 @@ class Tokenizer:
     """Ids of whole texts as little-endian 32-bit numbers.
 
     Where white-space characters stand alone, a tokenizer that splits before
-    white space gives each word the same ids in any text. Those ids are kept
-    for words that come back: a new word waits among ``NEW_WORDS`` others, and
-    joins up to ``KNOWN_WORDS`` known ones when it is met again. Other texts
-    are encoded whole.
+    white space gives each word the same ids in any text. Those ids are kept,
+    for up to about ``KNOWN_WORDS`` words; then they are learned anew. Other
+    texts are encoded whole.
     """
 
     def __init__(self, path: str):
@@ -86,56 +86,52 @@ class Tokenizer:
         self.encoder = Encoder.from_file(path)
         self.special = [t.content for t in self.encoder.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
-        self.new: dict[str, bytes] = {}
-        self.marks: dict[str, bytes] = {}
+        # how the tokenizer's model sees a space before a letter, if letters stay as they are
+        split = self.encoder.pre_tokenizer and not self.encoder.normalizer and self.encoder.pre_tokenizer.pre_tokenize_str(" a")
+        self.space = split[0][0][:-1] if split and len(split) == 1 and split[0][0].endswith("a") else None
 
     def encode(self, texts: list[str]) -> list[bytes]:
         encoded = self.encoder.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, "<u4").tobytes() if len(e) > 99 else pack(f"<{len(e)}I", *e.ids) for e in encoded]
 
-    def learn(self, words: set[str]) -> dict[str, bytes]:
-        """Ids of words that aren't known yet; marks at a word's end have ids of their own."""
-        ids: dict[str, bytes] = {}
-        ended, first = [], set()
+    def encode_words(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
+        """Ids of words within a text; those of plain letters go straight to the tokenizer's model."""
+        others, tokenize, line_end = [], self.encoder.model.tokenize, self.encode(["\n"])[0]
         for word in words:
-            stem = word.rstrip(MARKS)
-            if len(stem) < len(word) and stem.isalpha():
-                ended.append((word, stem, word[len(stem):]))
-                word = stem
-            if word not in self.known:
-                first.add(word)
-        for word in [w for w in first if w in self.new]:
-            ids[word] = self.new.pop(word)
-        kept = dict(ids)
-        first.difference_update(ids)
-        new = dict(zip(first, self.encode([" " + w for w in first])))
-        ids |= new
-        for word, stem, marks in ended:
-            if marks not in self.marks:
-                self.marks[marks] = self.encode([marks])[0]
-            ids[word] = (ids.get(stem) or self.known[stem]) + self.marks[marks]
-            if stem in self.known:
-                kept[word] = ids[word]
-        if len(self.known) < KNOWN_WORDS:
-            self.known.update(kept)
-        if len(self.new) > NEW_WORDS:
-            self.new.clear()
-        self.new.update(new)
-        return ids
+            letters = word.removeprefix("\n")
+            if self.space and letters.isalpha() and letters.isascii():
+                spaced = len(letters) == len(word)
+                ids = [token.id for token in tokenize(self.space + word if spaced else letters)]
+                yield word, (b"" if spaced else line_end) + pack(f"<{len(ids)}I", *ids)
+            else:
+                others.append(word)
+        yield from zip(others, self.encode([w if w[:1] == "\n" else " " + w for w in others]))
+
+    def learn(self, words: set[str]) -> None:
+        """Keep the ids of words that aren't known yet; marks after a letter have ids of their own."""
+        stems = {w: w.rstrip(MARKS) for w in words if w and w[-1] in MARKS}
+        stems = {w: stem for w, stem in stems.items() if stem[-1:].isalpha()}
+        ends = {w: w[len(stem):] for w, stem in stems.items()}
+        marks = list(set(ends.values()))
+        marks = dict(zip(marks, self.encode(marks)))
+        first = list((words - stems.keys()).union(stems.values()).difference(self.known))
+        self.known.update(self.encode_words(first))
+        self.known.update({w: self.known[stem] + marks[ends[w]] for w, stem in stems.items()})
 
     def __call__(self, texts: list[str]) -> list[bytes]:
+        if len(self.known) > KNOWN_WORDS:
+            self.known.clear()
         plain = [not (WIDE_SPACE.search(t) or any(s in t for s in self.special)) for t in texts]
-        # a plain text starts with a word of its own, without white space before it
-        split = [t.split(" ") if p else [t] for t, p in zip(texts, plain)]
+        # a plain text starts with a word of its own, without white space before it; a line's first word keeps its line end
+        split = [t.replace("\n", " \n").split(" ") if p else [t] for t, p in zip(texts, plain)]
         starts = self.encode([words.pop(0) for words in split])
-        known = self.known
-        ids = self.learn(set().union(*split).difference(known))
-        passing = ids.keys() - known.keys()
-        known.update(ids)
-        out = [start + b"".join(map(known.__getitem__, words)) for start, words in zip(starts, split)]
-        for word in passing:
-            del known[word]
-        return out
+        found = [list(map(self.known.get, words)) for words in split]
+        missing = [list(compress(count(), map(not_, ids))) for ids in found]
+        self.learn({words[i] for words, at in zip(split, missing) for i in at})
+        for words, ids, at in zip(split, found, missing):
+            for i in at:
+                ids[i] = self.known[words[i]]
+        return [start + b"".join(ids) for start, ids in zip(starts, found)]
 
 
 @lru_cache(maxsize=1)

@@ -25,7 +25,7 @@ from millrace.llm.languages import with_language
 from millrace.llm.licences import with_licences
 from millrace.llm.mixing import mixed, mixed_documents, source_targets
 from millrace.llm.near_copies import linked_fingerprints, near_copy_groups, without_near_copies
-from millrace.llm.packing import AT_ONCE, packed
+from millrace.llm.packing import AT_ONCE, Tokenizer, packed
 from millrace.llm.pages import main_texts
 from millrace.llm.secrets import redacted, span_list, with_secrets
 from millrace.llm.vectors import near_vectors
@@ -213,6 +213,18 @@ def test_packing_keeps_count_of_many_documents_in_one_batch(spark):
     assert len(found) == 2 * AT_ONCE + 7 and all(r["n"] == r["tokens"] for r in found)
 
 
+def test_words_kept_from_other_texts_have_the_ids_of_whole_texts():
+    from tokenizers import Tokenizer as Encoder
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    texts = ["", " ", "\n", "\nOne two.\nThree, four\n", "One two. Three\n\nfour", "it's (so) it's. 12, a1. one.\tTwo", "Été, été. 语言。 ß! x\u00a0y",
+             "two two! ...", "\nThree Three", "a <|endoftext|> b", "\n. .\n,", "wordwordword" * 40 + ". end", "I'll.\nI'll \r\nthen", "ends "]
+    ids, whole = Tokenizer(path), Encoder.from_file(path)
+    expected = [np.array(whole.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+    for _ in range(2):
+        assert ids(texts) == expected and [ids([t])[0] for t in texts] == expected
+
+
 def test_pages(spark, empty):
     page = ("<html><head><title>t</title><script>var a='</p>'</script></head><body><nav>menu</nav><div class='cookie notice'>ok?</div>"
             "{box}<p>First &amp; <b>best</b>\n text<br><p>Again.<form>send</form><div id=comments><p>me too</p></div><footer>f</footer></body>")
