@@ -76,6 +76,12 @@ def parse_epoch_ms(text: Column, pattern: str = WALL_CLOCK, zone: str = "UTC") -
     return F.unix_millis(parse_instant(text, pattern, zone))
 
 
+def parse_epoch_ms_or_now(text: Column, clock: dt.datetime, pattern: str = WALL_CLOCK, zone: str = "UTC") -> Column:
+    """Strictly parsed text -> epoch milliseconds; NULL and '' mean ``clock``, cut to the whole second."""
+    now = F.lit(int(clock.timestamp()) * 1000).cast("long")
+    return F.when(text.isNull() | (text == ""), now).otherwise(parse_epoch_ms(text, pattern, zone))
+
+
 def parse_epoch_text(text: Column, pattern: str = WALL_CLOCK, zone: str = "UTC",
                      seconds: bool = False) -> Column:
     """Strictly parsed text -> epoch milliseconds (or seconds) as text; '' when it fails."""

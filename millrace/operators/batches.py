@@ -8,7 +8,7 @@ reading and every reject can be traced back to its message.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.operators.flatten import flatten_record
@@ -36,26 +36,51 @@ def item_leaves(items: DataFrame, item: str = "item", keep: list[str] | None = N
     return flatten_record(items, item, keep)
 
 
-def with_projection(items: DataFrame, item: str = "item") -> DataFrame:
-    """Adds the six reading fields and ``reason`` (NULL when the item is valid)."""
-    it = F.col(item)
-    meters = it["metrics"]["meters"]
-    first_meter = F.get(meters, 0)
-    fields = {
-        "uuid": it["uuid"],
-        "device_code": it["tags"]["device_code"],
-        "machinestatus": it["metrics"]["status"]["machinestatus"].cast("string"),
-        "production": it["metrics"]["production"],
-        "activeEnergy": first_meter["energy"]["activeEnergy"],
-        "timestamp": it["timestamp"],
+def reading_fields(item: Column) -> dict[str, Column]:
+    """The six fields of an item's machine reading, by name."""
+    return {
+        "uuid": item["uuid"],
+        "device_code": item["tags"]["device_code"],
+        "machinestatus": item["metrics"]["status"]["machinestatus"].cast("string"),
+        "production": item["metrics"]["production"],
+        "activeEnergy": F.get(item["metrics"]["meters"], 0)["energy"]["activeEnergy"],
+        "timestamp": item["timestamp"],
     }
-    required = ["uuid", "timestamp", "machinestatus", "production", "activeEnergy"]
+
+
+def reject_reason(item: Column) -> Column:
+    """Why an item gives no reading (NULL when it does)."""
+    meters, fields = item["metrics"]["meters"], reading_fields(item)
     any_null = F.lit(False)
-    for name in required:
+    for name in ("uuid", "timestamp", "machinestatus", "production", "activeEnergy"):
         any_null = any_null | fields[name].isNull()
-    reason = (F.when(meters.isNull() | (F.size(meters) == 0), F.lit(NO_METERS))
-              .when(any_null, F.lit(NULL_FIELD)))
-    return items.select("*", *[c.alias(n) for n, c in fields.items()], reason.alias("reason"))
+    return (F.when(meters.isNull() | (F.size(meters) == 0), F.lit(NO_METERS))
+            .when(any_null, F.lit(NULL_FIELD)))
+
+
+def with_projection(items: DataFrame, item: str = "item") -> DataFrame:
+    """Adds the six reading fields and ``reason`` (NULL when the item is valid)."""
+    fields = reading_fields(F.col(item))
+    return items.select("*", *[c.alias(n) for n, c in fields.items()], reject_reason(F.col(item)).alias("reason"))
+
+
+def rejects_by_reason(batches: DataFrame) -> DataFrame:
+    """Per message and reason: how many of its items are rejected, and their devices.
+
+    Items are counted inside their message, so only messages with rejects are
+    shuffled, to drop redelivered copies, and without their items.
+    """
+    checked = F.transform("items", lambda i: F.struct(
+        reject_reason(i).alias("reason"), i["tags"]["device_eam_code"].alias("device")))
+    messages = (batches.select(*MESSAGE_COLUMNS, F.size("items").cast("long").alias("items"),
+                               F.filter(checked, lambda r: r["reason"].isNotNull()).alias("rejects"))
+                .where(F.size("rejects") > 0).dropDuplicates(["topic_partition", "topic_offset"]))
+    per_reason = messages.select("*", F.explode(F.array(F.lit(NO_METERS), F.lit(NULL_FIELD))).alias("reason"))
+    own = per_reason.withColumn("rejects", F.filter("rejects", lambda r: r["reason"] == F.col("reason")))
+    devices = F.filter(F.transform("rejects", lambda r: r["device"]), lambda d: d.isNotNull())
+    return own.where(F.size("rejects") > 0).select(
+        *MESSAGE_COLUMNS, "reason", F.size("rejects").cast("long").alias("rejected"), "items",
+        F.array_sort(F.array_distinct(devices)).alias("devices"))
 
 
 def project_readings(items: DataFrame, item: str = "item") -> DataFrame:

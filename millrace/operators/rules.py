@@ -107,6 +107,16 @@ def attrs_differ(cols: list[str], prev_prefix: str) -> Column:
     return ~same
 
 
+def rule_changes(polls: DataFrame, attrs: list[str]) -> DataFrame:
+    """Rule versions whose ``attrs`` differ from the rule's version in the last
+    poll before that held it (``prev_`` columns). A first version is no change."""
+    by_key = Window.partitionBy("point_id").orderBy("poll_id")
+    compared = rule_versions(polls).select(
+        "point_id", "poll_id", *attrs, *[F.lag(c).over(by_key).alias("prev_" + c) for c in attrs],
+        F.lag("poll_id").over(by_key).alias("prev_poll"))
+    return compared.where(F.col("prev_poll").isNotNull() & attrs_differ(attrs, "prev_"))
+
+
 def rule_intervals(polls: DataFrame) -> DataFrame:
     """Validity intervals of every rule version: [valid_from, valid_to) in poll
     time, ``valid_to`` NULL for the version still in force.
@@ -289,10 +299,4 @@ def state_per_poll(presence: DataFrame, key_cols: list[str], all_polls: DataFram
 
 def rule_changes_per_poll(polls: DataFrame) -> DataFrame:
     """Per poll, keys present in it and in the state before it whose attributes changed."""
-    versions = rule_versions(polls)
-    by_key = Window.partitionBy("point_id").orderBy("poll_id")
-    compared = versions.select("point_id", "poll_id", *RULE_ATTRS,
-                               *[F.lag(c).over(by_key).alias("prev_" + c) for c in RULE_ATTRS],
-                               F.lag("poll_id").over(by_key).alias("prev_poll"))
-    changed = compared.where(F.col("prev_poll").isNotNull() & attrs_differ(RULE_ATTRS, "prev_"))
-    return changed.groupBy("poll_id").agg(F.count(F.lit(1)).alias("changed"))
+    return rule_changes(polls, RULE_ATTRS).groupBy("poll_id").agg(F.count(F.lit(1)).alias("changed"))

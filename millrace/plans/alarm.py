@@ -26,6 +26,7 @@ from millrace.operators.rules import (
     match_final_rules,
     match_rules_as_of,
     match_rules_replacing,
+    rule_changes,
     rule_changes_per_poll,
     rule_versions,
     state_per_poll,
@@ -95,6 +96,14 @@ def alarm_rule_state_per_poll(spark: SparkSession, data_dir: str) -> DataFrame:
         "poll_id", "known", "added", "changed", "stale")
 
 
+def alarm_rule_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every change of a rule's threshold, level or name, with the poll it took effect in."""
+    names = {"threshold": "threshold", "alarm_level": "level", "alarm_name": "name"}
+    changes = rule_changes(rule_polls_of(spark, data_dir), list(names))
+    return changes.select("point_id", "poll_id", *[
+        F.col(prefix + attr).alias(f"{age}_{name}") for attr, name in names.items() for prefix, age in (("prev_", "old"), ("", "new"))])
+
+
 # ---------------------------------------------------------------- matching and alarms
 
 def match_point_rules(spark: SparkSession, data_dir: str) -> DataFrame:

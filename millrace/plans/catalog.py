@@ -21,6 +21,7 @@ QUERIES: dict[str, Query] = {
     "device_fingerprints": column_jobs.device_fingerprints,
     "format_event_times": column_jobs.format_event_times,
     "parse_period_times": column_jobs.parse_period_times,
+    "parse_times_or_now": column_jobs.parse_times_or_now,
     "shift_period_times": column_jobs.shift_period_times,
     "shift_calendar_times": column_jobs.shift_calendar_times,
     "period_elapsed_days": column_jobs.period_elapsed_days,
@@ -31,6 +32,7 @@ QUERIES: dict[str, Query] = {
     "flatten_batch_leaves": ingest.flatten_batch_leaves,
     "project_machine_readings": ingest.project_machine_readings,
     "quarantine_bad_items": ingest.quarantine_bad_items,
+    "ingest_rejects_by_reason": ingest.ingest_rejects_by_reason,
     "ingest_machine_readings": ingest.ingest_machine_readings,
     "upsert_readings_table": ingest.upsert_readings_table,
     "read_topic_from_latest": ingest.read_topic_from_latest,
@@ -46,6 +48,7 @@ QUERIES: dict[str, Query] = {
     "key_alarm_rules": alarm.key_alarm_rules,
     "latest_alarm_rule_state": alarm.latest_alarm_rule_state,
     "alarm_rule_state_per_poll": alarm.alarm_rule_state_per_poll,
+    "alarm_rule_version_history": alarm.alarm_rule_version_history,
     "match_point_rules": alarm.match_point_rules,
     "evaluate_threshold_alarms": alarm.evaluate_threshold_alarms,
     "alarm_rules_replace_on_refresh": alarm.alarm_rules_replace_on_refresh,

@@ -20,6 +20,7 @@ from millrace.functions import (
     format_epoch_ms,
     format_epoch_text,
     parse_epoch_ms,
+    parse_epoch_ms_or_now,
     parse_epoch_text,
     processing_stamp,
     salted_row_key,
@@ -34,6 +35,9 @@ from millrace.sources.tables import GROUPED_READINGS, HASH_EXPORTS, METER_BATCHE
 # Default processing clock of stamp_processing_time: the end of the sample hour.
 DEFAULT_CLOCK = dt.datetime(2026, 3, 2, 7, 0, 0, tzinfo=dt.timezone.utc)
 
+# Default instant that a missing period start stands for.
+PERIOD_CLOCK = dt.datetime(2026, 3, 2, 7, 0, 0, 789_000, tzinfo=dt.timezone.utc)
+
 
 def first_arrival_per_uuid(readings: DataFrame, cols: list[str]) -> DataFrame:
     """One row per uuid of grouped readings: the earliest-arriving copy."""
@@ -86,6 +90,15 @@ def parse_period_times(spark: SparkSession, data_dir: str) -> DataFrame:
                          parse_epoch_text(F.col("value"), seconds=True).alias("start_s"))
 
 
+def parse_times_or_now(spark: SparkSession, data_dir: str, clock: dt.datetime = PERIOD_CLOCK) -> DataFrame:
+    """Stored period start of every key as epoch milliseconds; a missing or empty one means ``clock``."""
+    is_start = F.col("field") == "startTime"
+    starts = (read_table(spark, data_dir, HASH_EXPORTS).groupBy("snapshot_id", "hash_key")
+              .agg(F.max(F.when(is_start, F.col("value"))).alias("value")))
+    return starts.select("snapshot_id", "hash_key",
+                         parse_epoch_ms_or_now(F.col("value"), clock).cast("string").alias("start_ms"))
+
+
 def shift_period_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Period starts shifted 10 h later and 2.5 h earlier; checks the stored end."""
     fields = period_fields(read_table(spark, data_dir, HASH_EXPORTS), ["startTime", "endTime"])

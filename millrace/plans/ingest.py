@@ -20,6 +20,7 @@ from millrace.operators.batches import (
     project_readings,
     quarantined_items,
     readings_rows,
+    rejects_by_reason,
     with_projection,
 )
 from millrace.session import run_folder
@@ -62,6 +63,11 @@ def quarantine_bad_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantined_items(explode_batches(batches_of(spark, data_dir)))
 
 
+def ingest_rejects_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per message, how many items the projection rejects and why, with their devices."""
+    return rejects_by_reason(batches_of(spark, data_dir))
+
+
 def ingest_readings_batch(batches: DataFrame) -> DataFrame:
     """The readings table computed in one batch: one row per UUID."""
     return latest_per_reading(readings_rows(explode_batches(batches)))

@@ -60,12 +60,14 @@ def test_standardize_restart_from_checkpoint(spark, sf0001):
     run = scratch("restart")
     parts = arrival_parts(readings, "received_at", 4)
     write_parts(parts[:2], f"{run}/topic")
-    first = StandardizeJob(spark, run, lambda: polls, (WIDE,))
+    first = StandardizeJob(spark, run, lambda: polls)
     first.start(file_stream(spark, f"{run}/topic", readings.schema), f"{run}/checkpoint").awaitTermination()
     write_parts(parts[2:], f"{run}/topic", start=2)
-    second = StandardizeJob(spark, run, lambda: polls, (WIDE,))
+    second = StandardizeJob(spark, run, lambda: polls)
     second.run_to_end(file_stream(spark, f"{run}/topic", readings.schema), f"{run}/checkpoint")
     assert_same(second.wide_rows(), standardize_wide_rows_batch(readings, polls))
+    assert_same(second.reordered_rows(), reorder_with_late_drop_batch(readings))
+    assert_same(second.masked_rows(), masked_standard_records_batch(readings, polls))
 
 
 def test_ingest_stream_equals_batch_and_restarts(spark, odd):
