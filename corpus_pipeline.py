@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.llm.languages import UNKNOWN, with_language
+from millrace.llm.languages import UNKNOWN, has_letter, with_language
 from millrace.llm.mixing import mixed_documents
 from millrace.llm.near_copies import without_near_copies
 from millrace.llm.packing import packed
@@ -21,8 +21,12 @@ from millrace.llm.tables import table, written
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents in no language; the others get their predicted one in ``lang``."""
-    found = with_language(docs, F.lit(False)).where(F.col("lang_pred") != UNKNOWN)
+    """Drop documents in no language; the others get their predicted one in ``lang``.
+
+    Without any labelled document to learn from, every text with a letter stays, as ``und``.
+    """
+    unlearned = (F.col("score") == 0) & has_letter(F.col("text"))  # a prediction scores above 0
+    found = with_language(docs, F.lit(False)).where((F.col("lang_pred") != UNKNOWN) | unlearned)
     return found.withColumn("lang", F.col("lang_pred")).select(*docs.columns)
 
 

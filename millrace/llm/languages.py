@@ -125,7 +125,7 @@ def train(texts: list[str], labels: list[str], epochs: int = 12, seed: int = 0)
 def training_sample(docs: DataFrame, held_out: Column, per_language: int = SAMPLE_PER_LANGUAGE) -> pd.DataFrame:
     """Up to ``per_language`` labelled passages of each language (text, lang), one from a random place of each text."""
     order = F.xxhash64("doc_id", "text")
-    usable = docs.where(F.col("lang").isNotNull() & ~held_out & F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)))
+    usable = docs.where(F.col("lang").isNotNull() & ~held_out & has_letter(F.col("text")))
     counts = {r["lang"]: r["count"] for r in docs.where(F.col("lang").isNotNull()).groupBy("lang").count().collect()}
     if not counts:
         return pd.DataFrame({"text": [], "lang": []})
@@ -137,6 +137,10 @@ def training_sample(docs: DataFrame, held_out: Column, per_language: int = SAMPL
     return sample.sort_values(["lang", "order", "text"]).groupby("lang").head(per_language)[["text", "lang"]]
 
 
+def has_letter(text: Column) -> Column:
+    return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
+
+
 def with_language(docs: DataFrame, held_out: Column, per_language: int = SAMPLE_PER_LANGUAGE) -> DataFrame:
     """``docs`` with ``lang_pred`` and ``score`` (0 to 1), predicted from the whole text alone.
 
@@ -158,7 +162,7 @@ def with_language(docs: DataFrame, held_out: Column, per_language: int = SAMPLE_
                 parts.append(pd.DataFrame({"lang_pred": names, "score": scores}))
             yield pd.concat(parts) if parts else pd.DataFrame({"lang_pred": [], "score": []})
 
-    lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+    lettered = has_letter(F.col("text"))
     if model is None:
         return docs.withColumns({"lang_pred": F.lit(UNKNOWN), "score": F.lit(0.0)})
     found = docs.withColumn("_found", predict(F.when(lettered, F.col("text")).otherwise("")))

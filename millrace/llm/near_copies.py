@@ -132,9 +132,11 @@ def linked_fingerprints(fingerprints: DataFrame, most_bits: int = MOST_BITS) ->
 
 
 def near_copy_groups(docs: DataFrame, shingle: int = 4, most_bits: int = MOST_BITS) -> DataFrame:
-    """One row per document: doc_id, text_hash, fingerprint (long), component_id.
+    """One row per document: doc_id, text_hash, fingerprint (long), component_id, root.
 
-    component_id is the smallest doc_id reachable over links. Documents with
+    component_id is the smallest doc_id reachable over links; components whose
+    ids are null or repeat can share it. ``root``, the smallest fingerprint
+    reachable, is one component's alone. Documents with
     equal fingerprints count as one node, so thousands of copies cost no more
     than one. A null text has no words, like an empty one, and fingerprint 0.
     A null doc_id gets a row too; it names a component only if all its ids are
@@ -147,7 +149,7 @@ def near_copy_groups(docs: DataFrame, shingle: int = 4, most_bits: int = MOST_BI
     placed = (nodes.join(roots, nodes["fingerprint"] == roots["node"], "left")
               .select("fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root")))
     named = placed.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return marked.join(placed.join(named, "root").select("fingerprint", "component_id"), "fingerprint")
+    return marked.join(placed.join(named, "root").select("fingerprint", "component_id", "root"), "fingerprint")
 
 
 def without_near_copies(docs: DataFrame, shingle: int = 4, most_bits: int = MOST_BITS) -> DataFrame:
@@ -156,7 +158,7 @@ def without_near_copies(docs: DataFrame, shingle: int = 4, most_bits: int = MOST
     Rows that repeat both id and text count once. All columns are kept.
     """
     groups = near_copy_groups(docs, shingle, most_bits)
-    kept = (groups.groupBy("component_id")
+    kept = (groups.groupBy("root")
             .agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")).alias("kept"))
             .select(F.col("kept.doc_id").alias("kept_id"), F.col("kept.text_hash").alias("kept_hash")))
     marked = docs.withColumn("_text_hash", F.xxhash64("text"))

@@ -18,6 +18,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+from corpus_pipeline import keep_known_languages
 from millrace.llm.components import components
 from millrace.llm.fingerprints import near, with_edits
 from millrace.llm.language_model import scored
@@ -103,6 +104,19 @@ def test_near_copy_groups(docs, empty):
     assert near_copy_groups(empty).count() == 0
 
 
+def test_unrelated_texts_stay_when_ids_are_null_or_repeat(spark):
+    texts = [" ".join(random.Random(i).choices(WORDS, k=60)) for i in range(6)]
+    data = [(None, texts[0]), (None, texts[1]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (8, texts[4]), (9, texts[4]), (7, texts[5])]
+    kept = without_near_copies(spark.createDataFrame(data, "doc_id long, text string")).collect()
+    assert Counter(r["text"] for r in kept) == Counter(texts)
+
+
+def test_unlabelled_documents_stay_in_the_pipeline(spark):
+    data = [(1, "some words", None), (2, "12 !", None), (3, None, None), (4, "语言", None)]
+    kept = keep_known_languages(spark, spark.createDataFrame(data, "doc_id long, text string, lang string"), "").collect()
+    assert {(r["doc_id"], r["lang"]) for r in kept} == {(1, "und"), (4, "und")}
+
+
 def test_fingerprint_search_finds_all_within_radius(spark):
     pick = random.Random(2)
     values = [pick.getrandbits(63) for _ in range(50)]
