@@ -35,6 +35,18 @@ class Rule:
         return f"(?i){self.pattern}" if self.any_case else self.pattern
 
 
+# Between the lines of a key: white space, also escaped as in JSON, and the quotes and marks of code and comments.
+BREAK = r"""(?:[\s"',+>#*]|\\[nrt"])"""
+# The first line of a key, its headers and base64 lines, then the line that ends it. Without that one, a short last line
+# counts if it is padded, ends the text, or is whole base64 on a line of its own.
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"
+    rf"(?:{BREAK}++(?:Proc-Type|DEK-Info|Comment|Version):[^\r\n\\]*+)*+"
+    rf"(?:{BREAK}*+[A-Za-z0-9+/]{{20,}}+={{0,2}}+)*+"
+    rf"(?:{BREAK}*+[A-Za-z0-9+/]*+={{0,2}}+{BREAK}*+-----END [A-Z ]{{0,20}}PRIVATE KEY-----"
+    rf"|(?<=[A-Za-z0-9+/]{{20}}){BREAK}++(?:[A-Za-z0-9+/]++(?:={{1,2}}|\Z)"
+    r"|(?:[A-Za-z0-9+/]{4})++(?=[ \t]*+(?:[\r\n]|\\n|\Z))))?"
+)
 BASE_RULES = (
     Rule("assign", r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6, True),
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
@@ -45,7 +57,7 @@ RULES = (
     Rule("code_host", r"(ghp|gho|ghu|ghs|ghr)_[A-Za-z0-9]{36,}"),
     Rule("chat", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("cloud_key", r"AIza[A-Za-z0-9_-]{35}"),
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"),
+    Rule("private_key", PRIVATE_KEY),
 )
 
 

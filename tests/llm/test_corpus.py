@@ -157,6 +157,24 @@ def test_secrets(spark, empty):
     assert with_secrets(empty).count() == 0
 
 
+def test_private_keys_are_removed_whole(spark):
+    # made-up characters in the form of keys
+    pick = random.Random(8)
+    lines = ["".join(pick.choices("ABCxyz0189+/", k=64)) for _ in range(3000)]
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    texts = {
+        "\n".join(["a", begin, *lines[:25], "Qx3=", end, "b"]): "a\n[secret]\nb",
+        "\r\n".join(["a", begin, "Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,0A1B", "", *lines[:3], "Qx3", end, "b"]): "a\r\n[secret]\r\nb",
+        '{"k": "' + "\\n".join([begin, *lines[:9], end]) + '\\n", "n": 1}': '{"k": "[secret]\\n", "n": 1}',
+        "\n".join([begin, *lines, "Qx3=", "Then words follow."]): "[secret]\nThen words follow.",
+        "\n".join([begin, *lines[:2], "Qx3z", "Then words follow."]): "[secret]\nThen words follow.",
+        "\n".join([begin, *lines[:2], lines[2][:7]]): "[secret]",
+        f"A key starts with {begin} and words follow.": "A key starts with [secret] and words follow.",
+    }
+    found = redacted(spark.createDataFrame([(t,) for t in texts], "text string").withColumn("was", F.col("text"))).collect()
+    assert {r["was"]: r["text"] for r in found} == texts
+
+
 def test_licences(spark, empty):
     bsd = ("Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the "
            "following conditions are met:\n\nRedistributions of source code must retain the above copyright\nnotice, this list of "
