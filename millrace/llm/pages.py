@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from html import unescape
 
 import pandas as pd
@@ -34,10 +35,12 @@ LEFT_OUT = frozenset("head nav aside footer form button dialog menu".split())
 MARKED = frozenset("""ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies
     disqus footer menu modal nav navbar navigation newsletter notice popup promo related share sharing sidebar social sponsor
     sponsored subscribe toolbar widget complementary contentinfo search""".split())
+# Words that may stand beside a marked one in a name: site-footer is a footer, but has-sidebar and comments-open are not.
+PARTS = frozenset("""site page main top bottom primary secondary global post entry article list item items box bar area section
+    wrap wrapper container inner block unit slot link links button buttons title header""".split())
 CLOSED_BY = {"p": frozenset(["p"]), "li": frozenset(["li"]), "tr": frozenset(["tr", "td", "th"]), "td": frozenset(["td", "th"]),
              "th": frozenset(["td", "th"]), "dt": frozenset(["dt", "dd"]), "dd": frozenset(["dt", "dd"]), "option": frozenset(["option"])}
 LEAST_PAGES = 10
-LEAST_SHARE = 0.1
 BLOCKS = "array<struct<text:string,within:array<long>>>"
 
 
@@ -54,6 +57,13 @@ class _Element:
         self.digest = 0
 
 
+@lru_cache(1 << 16)
+def _is_marked(name: str) -> bool:
+    """Whether a class, id or role as a whole names something that is left out."""
+    words = {w for w in re.split(r"[^a-z]+", name.lower()) if w}
+    return bool(words & MARKED) and words <= MARKED | PARTS
+
+
 def _opened(tag: str, attributes: str, above: _Element) -> _Element:
     main = above.main
     if tag == "article":
@@ -62,8 +72,8 @@ def _opened(tag: str, attributes: str, above: _Element) -> _Element:
         main = max(main, 1)
     left_out = above.left_out or tag in LEFT_OUT or tag == "header" and not main
     if attributes and not left_out:
-        words = {w for found in NAMES.findall(attributes) for w in re.split(r"[^a-z]+", "".join(found).lower())}
-        left_out = tag not in ("html", "body") and bool(words & MARKED) or bool(HIDDEN.search(attributes))
+        marked = any(_is_marked(name) for found in NAMES.findall(attributes) for name in "".join(found).split())
+        left_out = tag not in ("html", "body") and marked or bool(HIDDEN.search(attributes))
     return _Element(tag, above, left_out, main)
 
 
@@ -148,23 +158,21 @@ def host_of(url: Column) -> Column:
     return F.coalesce(F.lower(F.regexp_extract(url, r"^(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)", 1)), F.lit(""))
 
 
-def main_texts(pages: DataFrame, least_pages: int = LEAST_PAGES, least_share: float = LEAST_SHARE) -> DataFrame:
+def main_texts(pages: DataFrame, least_pages: int = LEAST_PAGES) -> DataFrame:
     """page_id, url, text and n_chars of every row of ``pages`` (page_id, url, html).
 
     A container counts as template if it stands on at least ``least_pages``
-    different pages of its host and on ``least_share`` of them; copies of a
-    page count once. Pages without a url, or with one that names no host, make
-    up one host. Null and empty pages have an empty text. Rows may repeat.
+    different pages of its host, however many the host has; copies of a page
+    count once. Pages without a url, or with one that names no host, make up
+    one host. Null and empty pages have an empty text. Rows may repeat.
     """
     ids = pages.schema["page_id"].dataType.simpleString()
     parsed = written(
         pages.select("page_id", "url", host_of(F.col("url")).alias("host"), F.xxhash64("html").alias("page_hash"), "html")
         .mapInPandas(_parsed, f"page_id {ids}, url string, host string, page_hash long, blocks {BLOCKS}, containers array<long>"), "pages")
     distinct = parsed.groupBy("host", "page_hash").agg(F.first("containers").alias("containers"))
-    sizes = distinct.groupBy("host").agg(F.count("*").alias("pages"))
     counts = distinct.select("host", F.explode("containers").alias("container")).groupBy("host", "container").agg(F.count("*").alias("seen"))
-    template = (counts.where(F.col("seen") >= least_pages).join(sizes, "host")
-                .where(F.col("seen") >= least_share * F.col("pages")).select("host", "container"))
+    template = counts.where(F.col("seen") >= least_pages).select("host", "container")
     # only containers with main text in them matter from here on
     around = F.array_distinct(F.flatten(F.transform("blocks", lambda b: b["within"])))
     found = (parsed.select("host", "page_hash", F.explode(around).alias("container")).distinct().join(template, ["host", "container"])

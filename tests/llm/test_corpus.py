@@ -267,6 +267,15 @@ def test_pages(spark, empty):
     assert found == {i: f"First & best text Again. no {i}" for i in range(20)} | {90: "A b", 91: "", 92: "", 93: "a < b <p", None: "deep"}
 
 
+def test_pages_of_large_hosts_and_names_of_whole_elements(spark):
+    menu = "<div><ul><li>News<li>Sport</ul></div>"
+    html = [(i, "http://big.example/", f"<body>{menu if i < 12 else ''}<p>text {i}</body>") for i in range(200)]
+    html += [(300, None, "<div class='content has-sidebar'><p>a</p><div class='site-footer'>f</div></div>"),
+             (301, None, "<article class='post comments-open'>b<div id=comments>c</div></article>")]
+    found = {r["page_id"]: r["text"] for r in main_texts(spark.createDataFrame(html, "page_id long, url string, html string")).collect()}
+    assert found == {i: f"text {i}" for i in range(200)} | {300: "a", 301: "b"}
+
+
 def test_languages_learn_from_other_rows(spark, empty):
     pick = random.Random(5)
     kinds = {"aa": ["kiko", "tako", "niki", "kato"], "bb": ["schlum", "gorf", "brunz", "wolf"]}
