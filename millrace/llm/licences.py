@@ -7,6 +7,8 @@ must follow one another in the text, with anything between them.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,8 +43,10 @@ SENTENCES = {
         by the Free Software Foundation, either version 3 of the License, or (at your option) any later version"""],
     "mpl-2-terms": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
     "cc-by-notice": ["Licensed under CC BY 4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"],
-    "cc-by-sa-notice": ["Licensed under CC BY-SA 4.0"],
-    "cc-by-nc-notice": ["Licensed under CC BY-NC 4.0"],
+    "cc-by-sa-notice": ["Licensed under CC BY-SA 4.0",
+                        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"],
+    "cc-by-nc-notice": ["Licensed under CC BY-NC 4.0",
+                        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"],
     "unlicense": ["This is free and unencumbered software released into the public domain"],
     "rights-reserved": ["All rights reserved"],
 }
@@ -63,12 +67,15 @@ LICENCES = {
     "Unlicense": [["unlicense"]],
     "all-rights-reserved": [["rights-reserved"]],
 }
-SENTENCE_END = r"(?<=[.;:!?])\s+"
+SENTENCE_END = r"(?<=[.;:!?])(?<!\bv\.)\s+"  # "v. 2.0" is one term
+# The clause on endorsement names whoever holds the rights; a full stop in that name ("Inc.") may have cut off its beginning.
+ENDORSEMENT = r"^(?:(?:neither|nor) the names? of .* may|the names? of .* may not) be used to endorse"
+ANY_HOLDER = "names may not be used to endorse"
 
 
 def normalised(sentence: Column) -> Column:
-    """Lower-case letters and digits, with one space for anything between them."""
-    return F.trim(F.regexp_replace(F.lower(sentence), r"[^a-z0-9]+", " "))
+    """Lower-case letters and digits, with one space for anything between them, and no name in the clause on endorsement."""
+    return F.regexp_replace(F.trim(F.regexp_replace(F.lower(sentence), r"[^a-z0-9]+", " ")), ENDORSEMENT, ANY_HOLDER)
 
 
 def sentence_ids(text: Column, ends: str, known: Column, openings: str) -> Column:
@@ -89,8 +96,9 @@ def with_licences(docs: DataFrame, sentences: dict[str, list[str]] = SENTENCES,
     """
     plain = {i: [" ".join("".join(c if c.isascii() and c.isalnum() else " " for c in s.lower()).split()) for s in texts]
              for i, texts in sentences.items()}
-    known = F.create_map(*[F.lit(x) for i, texts in plain.items() for s in texts for x in (s, i)])
-    openings = r"(?i)^\W*(?:" + "|".join(sorted({s.split()[0] for texts in plain.values() for s in texts})) + r")\b"
+    known = F.create_map(*[F.lit(x) for i, texts in plain.items() for s in texts for x in (re.sub(ENDORSEMENT, ANY_HOLDER, s), i)])
+    first_words = {s.split()[0] for texts in plain.values() for s in texts} | {"neither", "nor", "the"}
+    openings = r"(?i)^\W*(?:" + "|".join(sorted(first_words)) + r")\b"
     text = F.coalesce("text", F.lit(""))
     found = docs.withColumns({"_lines": sentence_ids(text, SENTENCE_END + r"|\n\s*", known, openings),
                               "_running": sentence_ids(text, SENTENCE_END + r"|\n\s*\n\s*", known, openings)})

@@ -23,7 +23,7 @@ from millrace.llm.components import components
 from millrace.llm.fingerprints import near, with_edits
 from millrace.llm.language_model import scored
 from millrace.llm.languages import with_language
-from millrace.llm.licences import with_licences
+from millrace.llm.licences import LICENCES, with_licences
 from millrace.llm.mixing import mixed, mixed_documents, source_targets
 from millrace.llm.near_copies import linked_fingerprints, near_copy_groups, without_near_copies
 from millrace.llm.packing import AT_ONCE, Tokenizer, packed
@@ -187,6 +187,54 @@ def test_licences(spark, empty):
     assert with_licences(empty).count() == 0
 
 
+def test_each_licence_is_found_in_its_notice(spark):
+    bsd = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+"""
+    end = " may be used to endorse or\n   promote products derived from this software without\n   specific prior written permission.\n"
+    gpl = """This program is free software{}
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version {} of the License, or
+(at your option) any later version."""
+    cc = "This work is licensed under a Creative Commons Attribution{} 4.0 International License."
+    notices = [
+        ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License");\nyou may not use this file except in compliance with the License.'),
+        ("BSD-2-Clause", bsd),
+        *[("BSD-3-Clause", f"{bsd}\n3. Neither the name of {who} nor the names of its\n   contributors{end}")
+          for who in ("the copyright holder", "the University", "Example Inc.", "Example, Ltd")],
+        ("BSD-3-Clause", f"{bsd}\n3. The name of the author{end.replace('may be', 'may not be')}"),
+        ("CC-BY-4.0", cc.format("")), ("CC-BY-NC-4.0", cc.format("-NonCommercial")), ("CC-BY-SA-4.0", cc.format("-ShareAlike")),
+        ("GPL-2.0", gpl.format("; you can redistribute it and/or modify", 2)), ("GPL-3.0", gpl.format(": you can redistribute it and/or modify", 3)),
+        ("ISC", """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies."""),
+        ("MIT", """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software."""),
+        ("MPL-2.0", """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at https://mozilla.org/MPL/2.0/."""),
+        ("Unlicense", "This is free and unencumbered software released into the public domain."),
+        ("all-rights-reserved", "Copyright 2020 Example. All rights reserved."),
+    ]
+    found = with_licences(spark.createDataFrame(notices, "name string, text string")).collect()
+    assert [(r["name"], r["licences"]) for r in found] == [(name, [name]) for name, _ in notices]
+    assert {name for name, _ in notices} == set(LICENCES)
+
+
 def test_mixing(docs, empty):
     found = mixed(docs).collect()
     sizes, taken, targets = defaultdict(int), defaultdict(int), {}
