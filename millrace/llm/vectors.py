@@ -61,6 +61,7 @@ def _compared(least_cosine: float, least_shared: int):
         first, last = int(group["low"].iloc[0]), int(group["high"].iloc[0])
         part, vectors, near = group["part"].to_numpy(), unit(group["vector"]), np.stack(group["near"])
         left, right = np.flatnonzero(part == first), np.flatnonzero(part == last)
+        needed = min(least_shared, near.shape[1])  # vectors of a rare length may have a single pivot
         found_a, found_b = [], []
         for at in range(0, len(left), 256):
             a, b = np.nonzero(vectors[left[at:at + 256]] @ vectors[right].T >= least_cosine)
@@ -71,7 +72,7 @@ def _compared(least_cosine: float, least_shared: int):
                 x, y = a[i:i + 50_000], b[i:i + 50_000]
                 shared = (near[x][:, :, None] == near[y][:, None, :]).any(axis=2)
                 # a pair stands in the list of each pivot it shares, and counts in the first
-                own = (shared.sum(axis=1) >= least_shared) & (np.where(shared, near[x], np.iinfo(np.int32).max).min(axis=1) == pivot)
+                own = (shared.sum(axis=1) >= needed) & (np.where(shared, near[x], np.iinfo(np.int32).max).min(axis=1) == pivot)
                 found_a.append(x[own])
                 found_b.append(y[own])
         a, b = np.concatenate([np.zeros(0, int), *found_a]), np.concatenate([np.zeros(0, int), *found_b])
@@ -125,9 +126,8 @@ def near_vectors(vectors: DataFrame, least_cosine: float = LEAST_COSINE, near: i
     chunked = (postings.join(sizes, lists).withColumn("part", F.pmod(F.xxhash64("key", "pivot"), "parts").cast("int"))
                .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
                .withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")}))
-    shared = min(least_shared, near, max([len(p) for p in pivots.values()], default=1))
     links = written(chunked.groupBy(*lists, "low", "high").applyInPandas(
-        _compared(least_cosine, shared), "key long, root long, links long"), "vector-links")
+        _compared(least_cosine, least_shared), "key long, root long, links long"), "vector-links")
     counts = links.groupBy("key").agg(F.sum("links").alias("links"))
     roots = components(links.select(F.col("key").alias("a"), F.col("root").alias("b")))
     placed = (nodes.select("key", "copies", "first_id").join(counts, "key", "left")

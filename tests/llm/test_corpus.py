@@ -365,3 +365,12 @@ def test_near_vectors_against_brute_force(spark):
     assert all(r["n_links"] <= linked[i] for i, r in found.items()) and found[300]["component_id"] == 0 and found[300]["n_links"] >= 3
     assert all(found[i]["n_links"] == 0 and found[i]["kept"] for i, *_ in odd) and len(found) == len(data + odd)
     assert near_vectors(spark.createDataFrame([], "vec_id long, embedding array<double>, label int")).count() == 0
+
+
+def test_vectors_of_rare_lengths_are_linked(spark):
+    make = np.random.default_rng(6)
+    data = [(i, make.normal(size=24).tolist(), 0) for i in range(400)]
+    for n in range(3, 13):
+        data += [(1000 + 10 * n + i, [1.0] * (n - 1) + [1 + i / 100], 0) for i in range(2)]
+    found = near_vectors(spark.createDataFrame(data, "vec_id long, embedding array<double>, label int")).where("vec_id >= 1000").collect()
+    assert len(found) == 20 and all(r["n_links"] == 1 and r["component_id"] == r["vec_id"] // 10 * 10 for r in found)
