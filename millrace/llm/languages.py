@@ -126,7 +126,7 @@ def training_sample(docs: DataFrame, held_out: Column, per_language: int = SAMPL
     """Up to ``per_language`` labelled passages of each language (text, lang), one from a random place of each text."""
     order = F.xxhash64("doc_id", "text")
     usable = docs.where(F.col("lang").isNotNull() & ~held_out & has_letter(F.col("text")))
-    counts = {r["lang"]: r["count"] for r in docs.where(F.col("lang").isNotNull()).groupBy("lang").count().collect()}
+    counts = {r["lang"]: r["count"] for r in usable.groupBy("lang").count().collect()}
     if not counts:
         return pd.DataFrame({"text": [], "lang": []})
     # about twice the rows wanted, chosen by hash; the exact number is cut below
@@ -141,17 +141,19 @@ def has_letter(text: Column) -> Column:
     return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
 
 
-def with_language(docs: DataFrame, held_out: Column, per_language: int = SAMPLE_PER_LANGUAGE) -> DataFrame:
-    """``docs`` with ``lang_pred`` and ``score`` (0 to 1), predicted from the whole text alone.
+def language_of(docs: DataFrame, held_out: Column, per_language: int = SAMPLE_PER_LANGUAGE) -> Column:
+    """The language of the whole ``text``, as a column (lang_pred, score) for rows like those of ``docs``.
 
-    The network learns from rows with a ``lang`` for which ``held_out`` is
-    false, from at most ``per_language`` passages of each language. A text that
-    is null or has no letter gets ``und`` with score 0, and so does every text
-    if there is nothing to learn from. Existing columns of these two names are
-    replaced.
+    The network learns from rows of ``docs`` with a ``lang`` for which
+    ``held_out`` is false, from at most ``per_language`` passages of each
+    language. A text that is null or has no letter gets ``und`` with score 0,
+    and so does every text if there is nothing to learn from.
     """
     sample = training_sample(docs, F.coalesce(held_out, F.lit(False)), per_language)
-    model = train(sample["text"].tolist(), sample["lang"].tolist()) if len(sample) else None
+    none = F.struct(F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
+    if not len(sample):
+        return none
+    model = train(sample["text"].tolist(), sample["lang"].tolist())
 
     @F.pandas_udf("lang_pred string, score double")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -163,8 +165,10 @@ def with_language(docs: DataFrame, held_out: Column, per_language: int = SAMPLE_
             yield pd.concat(parts) if parts else pd.DataFrame({"lang_pred": [], "score": []})
 
     lettered = has_letter(F.col("text"))
-    if model is None:
-        return docs.withColumns({"lang_pred": F.lit(UNKNOWN), "score": F.lit(0.0)})
-    found = docs.withColumn("_found", predict(F.when(lettered, F.col("text")).otherwise("")))
-    return found.withColumns({"lang_pred": F.when(lettered, F.col("_found.lang_pred")).otherwise(UNKNOWN),
-                              "score": F.when(lettered, F.col("_found.score")).otherwise(0.0)}).drop("_found")
+    return F.when(lettered, predict(F.when(lettered, F.col("text")).otherwise(""))).otherwise(none)
+
+
+def with_language(docs: DataFrame, held_out: Column, per_language: int = SAMPLE_PER_LANGUAGE) -> DataFrame:
+    """``docs`` with the ``lang_pred`` and ``score`` (0 to 1) of ``language_of``; existing columns of these names are replaced."""
+    found = docs.withColumn("_found", language_of(docs, held_out, per_language))
+    return found.withColumns({"lang_pred": F.col("_found.lang_pred"), "score": F.col("_found.score")}).drop("_found")

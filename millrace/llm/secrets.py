@@ -175,9 +175,11 @@ def span_list(secrets: Column) -> Column:
 def redacted(docs: DataFrame, mark: str = "[secret]", rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """``docs`` with every secret replaced by ``mark``; texts without secrets stay as they are.
 
-    Overlapping secrets are replaced as one. ``n_chars``, if there, is set anew.
+    Overlapping secrets are replaced as one. ``n_chars``, if there, is set anew;
+    other columns stay, one named ``secrets`` too.
     """
-    found = with_secrets(docs, rules)
+    own = {"secrets": "_own_secrets"} if "secrets" in docs.columns else {}
+    found = with_secrets(docs.withColumnsRenamed(own), rules)
     state = "struct<at:int,text:string>"
 
     def cut(seen: Column, s: Column) -> Column:
@@ -192,4 +194,4 @@ def redacted(docs: DataFrame, mark: str = "[secret]", rules: tuple[Rule, ...] =
     if "n_chars" in docs.columns:
         found = found.withColumn("n_chars", F.when(F.size("secrets") > 0, F.char_length("text").cast(docs.schema["n_chars"].dataType))
                                  .otherwise(F.col("n_chars")))
-    return found.select(*docs.columns)
+    return found.drop("secrets").withColumnsRenamed({new: old for old, new in own.items()}).select(*docs.columns)
