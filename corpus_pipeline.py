@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.llm.languages import UNKNOWN, has_letter, with_language
+from millrace.llm.languages import has_letter, language_of
 from millrace.llm.mixing import mixed_documents
 from millrace.llm.near_copies import without_near_copies
 from millrace.llm.packing import packed
@@ -23,25 +23,28 @@ from millrace.llm.tables import table, written
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents in no language; the others get their predicted one in ``lang``.
 
-    Without any labelled document to learn from, every text with a letter stays, as ``und``.
+    Null texts and texts without a letter go. Without any labelled document to
+    learn from, every text with a letter stays, as ``und``.
     """
-    unlearned = (F.col("score") == 0) & has_letter(F.col("text"))  # a prediction scores above 0
-    found = with_language(docs, F.lit(False)).where((F.col("lang_pred") != UNKNOWN) | unlearned)
-    return found.withColumn("lang", F.col("lang_pred")).select(*docs.columns)
+    lettered = docs.where(has_letter(F.col("text")))
+    return lettered.withColumn("lang", language_of(lettered, F.lit(False))["lang_pred"])
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
+    """Keep one document of each group of near copies; repeated rows and texts without words count as copies."""
     return without_near_copies(docs)
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace secrets by a mark; every document stays."""
+    """Replace secrets by a mark; every document stays, null texts as they are."""
     return redacted(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Take documents from each source up to its target weight, some of them more than once."""
+    """Take documents from each source up to its target weight, some of them more than once.
+
+    A null source is a source of its own.
+    """
     return mixed_documents(docs)
 
 
@@ -60,6 +63,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The packed sequences of the ``documents`` table; an empty table gives none."""
     docs = table(spark, data_dir, "documents")
     for name, stage in STAGES:
         docs = written(stage(spark, docs, data_dir), name.replace(" ", "-"))
