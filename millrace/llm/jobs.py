@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.llm.best_fit import best_fit_packed
 from millrace.llm.fingerprints import with_edits
 from millrace.llm.language_model import scored
 from millrace.llm.languages import with_language
@@ -27,6 +28,13 @@ def token_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "source")
 
 
+def fewest_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in as few sequences as possible, with a checksum of its ids."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return best_fit_packed(table(spark, data_dir, "documents"), path).select(
+        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
 def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint and the smallest doc_id among its near copies."""
     groups = near_copy_groups(table(spark, data_dir, "documents"))

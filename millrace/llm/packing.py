@@ -11,13 +11,7 @@ block by itself.
 
 from __future__ import annotations
 
-import os
-import re
 from collections.abc import Iterator
-from functools import lru_cache
-from itertools import compress, count
-from operator import not_
-from struct import pack
 from typing import NamedTuple
 
 import numpy as np
@@ -27,16 +21,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.llm.tables import written
+from millrace.llm.token_ids import ID, encoder
 
-WIDE_SPACE = re.compile(r"\s\s")
 LENGTH = 2048
 END_ID = 1
 AT_ONCE = 250  # documents a task works on together
 LEAST_PIECE = 256
 BLOCK = 1024
 MOST_BLOCKS = 10_000
-KNOWN_WORDS = 500_000
-MARKS = ".,;:!?#$%&*()"
 MOST_BROADCAST_ROWS = 1_000_000
 
 
@@ -70,85 +62,16 @@ def deal(sizes: np.ndarray, length: int, least: int) -> Dealt:
     return Dealt(*np.array(runs, np.int64).reshape(-1, 4).T)
 
 
-class Tokenizer:
-    """Ids of whole texts as little-endian 32-bit numbers.
-
-    Where white-space characters stand alone, a tokenizer that splits before
-    white space gives each word the same ids in any text. Those ids are kept,
-    for up to about ``KNOWN_WORDS`` words; then they are learned anew. Other
-    texts are encoded whole.
-    """
-
-    def __init__(self, path: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer as Encoder
-
-        self.encoder = Encoder.from_file(path)
-        self.special = [t.content for t in self.encoder.get_added_tokens_decoder().values()]
-        self.known: dict[str, bytes] = {}
-        # how the tokenizer's model sees a space before a letter, if letters stay as they are
-        split = self.encoder.pre_tokenizer and not self.encoder.normalizer and self.encoder.pre_tokenizer.pre_tokenize_str(" a")
-        self.space = split[0][0][:-1] if split and len(split) == 1 and split[0][0].endswith("a") else None
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        encoded = self.encoder.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() if len(e) > 99 else pack(f"<{len(e)}I", *e.ids) for e in encoded]
-
-    def encode_words(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
-        """Ids of words within a text; those of plain letters go straight to the tokenizer's model."""
-        others, tokenize, line_end = [], self.encoder.model.tokenize, self.encode(["\n"])[0]
-        for word in words:
-            letters = word.removeprefix("\n")
-            if self.space and letters.isalpha() and letters.isascii():
-                spaced = len(letters) == len(word)
-                ids = [token.id for token in tokenize(self.space + word if spaced else letters)]
-                yield word, (b"" if spaced else line_end) + pack(f"<{len(ids)}I", *ids)
-            else:
-                others.append(word)
-        yield from zip(others, self.encode([w if w[:1] == "\n" else " " + w for w in others]))
-
-    def learn(self, words: set[str]) -> None:
-        """Keep the ids of words that aren't known yet; marks after a letter have ids of their own."""
-        stems = {w: w.rstrip(MARKS) for w in words if w and w[-1] in MARKS}
-        stems = {w: stem for w, stem in stems.items() if stem[-1:].isalpha()}
-        ends = {w: w[len(stem):] for w, stem in stems.items()}
-        marks = list(set(ends.values()))
-        marks = dict(zip(marks, self.encode(marks)))
-        first = list((words - stems.keys()).union(stems.values()).difference(self.known))
-        self.known.update(self.encode_words(first))
-        self.known.update({w: self.known[stem] + marks[ends[w]] for w, stem in stems.items()})
-
-    def __call__(self, texts: list[str]) -> list[bytes]:
-        if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
-        plain = [not (WIDE_SPACE.search(t) or any(s in t for s in self.special)) for t in texts]
-        # a plain text starts with a word of its own, without white space before it; a line's first word keeps its line end
-        split = [t.replace("\n", " \n").split(" ") if p else [t] for t, p in zip(texts, plain)]
-        starts = self.encode([words.pop(0) for words in split])
-        found = [list(map(self.known.get, words)) for words in split]
-        missing = [list(compress(count(), map(not_, ids))) for ids in found]
-        self.learn({words[i] for words, at in zip(split, missing) for i in at})
-        for words, ids, at in zip(split, found, missing):
-            for i in at:
-                ids[i] = self.known[words[i]]
-        return [start + b"".join(ids) for start, ids in zip(starts, found)]
-
-
-@lru_cache(maxsize=1)
-def _tokenizer(path: str) -> Tokenizer:
-    return Tokenizer(path)
-
-
 def tokenized(docs: DataFrame, tokenizer_path: str, end_id: int = END_ID) -> DataFrame:
     """doc_id, source, ids, tokens of each document, and its place: ``before`` tokens of its source in its ``part``."""
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer, end = _tokenizer(tokenizer_path), np.array([end_id], "<u4").tobytes()
+        encode_text, end = encoder(tokenizer_path), np.array([end_id], ID).tobytes()
         part, queued = TaskContext.get().partitionId(), {}
         for batch in batches:
             for at in range(0, len(batch), AT_ONCE):
                 rows = batch.iloc[at:at + AT_ONCE]
-                ids = [i + end for i in tokenizer([t or "" for t in rows["text"]])]
+                ids = [encode_text(t or "").tobytes() + end for t in rows["text"]]
                 before = []
                 for source, i in zip(rows["source"], ids):
                     before.append(queued.get(source, 0))
@@ -223,17 +146,15 @@ def packed(docs: DataFrame, tokenizer_path: str, length: int = LENGTH, least: in
     queues = {s: i for i, s in enumerate(sorted(totals, key=lambda s: (s is None, s or "")))}
     layout = Layout(np.array([totals[s] for s in queues], np.int64), length, least)
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch, at in ((b, at) for b in batches for at in range(0, len(b), AT_ONCE)):
-            rows = []
-            for doc_id, source, first, ids, count in batch.iloc[at:at + AT_ONCE].itertuples(index=False, name=None):
-                for start, n, sequence, offset in layout.pieces(queues[source], first, count):
-                    rows.append((doc_id, source, start, n, ids[4 * start:4 * (start + n)], count, sequence, offset))
-            yield pd.DataFrame(rows, columns=["doc_id", "source", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
+    @F.pandas_udf("array<struct<start:long,length:long,sequence_id:long,offset:long>>")
+    def pieces(source: pd.Series, first: pd.Series, count: pd.Series) -> pd.Series:
+        names = ["start", "length", "sequence_id", "offset"]
+        return pd.Series([[dict(zip(names, piece)) for piece in layout.pieces(queues[s], f, n)]
+                          for s, f, n in zip(source, first, count)], dtype=object)
 
     starts = F.broadcast(starts) if parts.count() <= MOST_BROADCAST_ROWS else starts
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return (tokens.join(starts, (tokens["part"] == starts["at"]) & tokens["source"].eqNullSafe(starts["queue"]))
-            .select("doc_id", "source", (F.col("first") + F.col("before")).alias("first"), "ids", "tokens")
-            .mapInPandas(cut, f"doc_id {kind}, source string, start long, length long, ids binary, "
-                              "doc_tokens long, sequence_id long, offset long"))
+    found = (tokens.join(starts, (tokens["part"] == starts["at"]) & tokens["source"].eqNullSafe(starts["queue"]))
+             .select("doc_id", "source", "ids", F.col("tokens").alias("doc_tokens"),
+                     F.inline(pieces("source", F.col("first") + F.col("before"), "tokens"))))
+    ids = F.substring("ids", (4 * F.col("start") + 1).cast("int"), (4 * F.col("length")).cast("int"))
+    return found.select("doc_id", "source", "start", "length", ids.alias("ids"), "doc_tokens", "sequence_id", "offset")
