@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from millrace.llm.fingerprints import with_edits
 from millrace.llm.language_model import scored
 from millrace.llm.languages import with_language
 from millrace.llm.licences import with_licences
+from millrace.llm.manifest import leaf_digest, verified
 from millrace.llm.mixing import mixed
 from millrace.llm.near_copies import near_copy_groups
 from millrace.llm.packing import packed
@@ -19,6 +21,7 @@ from millrace.llm.pages import main_texts
 from millrace.llm.secrets import BASE_RULES, of_kind, span_list, with_secrets
 from millrace.llm.tables import table
 from millrace.llm.vectors import near_vectors
+from millrace.llm.whitening import whitened
 
 
 def token_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,3 +95,21 @@ def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = table(spark, data_dir, "documents")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
     return scored(docs, ~held_out).select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding vector along the first principal components, whitened."""
+    return whitened(table(spark, data_dir, "embeddings"))
+
+
+def manifest_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place in the dataset's manifest, and whether its text still verifies.
+
+    One in five documents is presented with its letters A-Z in lower case, as
+    a damaged copy would be; it must not verify if that changed its text.
+    """
+    docs = table(spark, data_dir, "documents")
+    before = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    damaged = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    leaf, other = leaf_digest(*before, F.col("text")), leaf_digest(*before, F.translate("text", string.ascii_uppercase, string.ascii_lowercase))
+    return verified(docs.select("source", "doc_id", leaf.alias("leaf"), F.when(damaged, other).otherwise(leaf).alias("presented")), "source", "doc_id")
