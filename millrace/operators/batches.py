@@ -97,9 +97,9 @@ def quarantined_items(items: DataFrame, item: str = "item") -> DataFrame:
         "topic_partition", "topic_offset", "position", F.col(item)["uuid"].alias("uuid"), "reason")
 
 
-def readings_rows(items: DataFrame, item: str = "item") -> DataFrame:
-    """Valid items in the readings-table layout, keeping the message coordinates
-    that decide which copy of a reading wins."""
+def readings_rows(items: DataFrame, item: str = "item", more: dict[str, Column] | None = None) -> DataFrame:
+    """Valid items in the readings-table layout, with ``more`` columns and the
+    message coordinates that decide which copy of a reading wins."""
     projected = with_projection(items, item).where(F.col("reason").isNull())
     return projected.select(
         F.col("uuid").alias("UUID"),
@@ -108,6 +108,7 @@ def readings_rows(items: DataFrame, item: str = "item") -> DataFrame:
         F.col("activeEnergy").alias("ACTIVE_ENERGY"),
         F.col("production").alias("PRODUCTION"),
         F.timestamp_millis(F.col("timestamp")).alias("CREATETIME"),
+        *[c.alias(name) for name, c in (more or {}).items()],
         *MESSAGE_COLUMNS,
     )
 
@@ -117,6 +118,6 @@ def latest_per_reading(rows: DataFrame) -> DataFrame:
     partition and offset. A grouped aggregate, so copies combine map-side
     before the shuffle and a hot UUID never lands whole on one task."""
     order = F.struct("broker_time", "topic_partition", "topic_offset")
-    payload = F.struct(*READING_COLUMNS[1:])
-    best = rows.groupBy("UUID").agg(F.max_by(payload, order).alias("r"))
-    return best.select("UUID", *[F.col("r")[c].alias(c) for c in READING_COLUMNS[1:]])
+    columns = [c for c in rows.columns if c not in ("UUID", *MESSAGE_COLUMNS)]
+    best = rows.groupBy("UUID").agg(F.max_by(F.struct(*columns), order).alias("r"))
+    return best.select("UUID", *[F.col("r")[c].alias(c) for c in columns])

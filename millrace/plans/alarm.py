@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.functions.times import format_epoch_ms, parse_epoch_ms
 from millrace.operators.points import alarm_candidates, flatten_points, not_clutch
 from millrace.operators.rules import (
     ALARM_MODE,
@@ -32,7 +33,8 @@ from millrace.operators.rules import (
     state_per_poll,
     stringify_rows,
 )
-from millrace.operators.periods import alarm_periods, hash_snapshots, upsert_store
+from millrace.operators.notices import epoch_seconds, notified_periods
+from millrace.operators.periods import PERIOD_HOURS, STORE_KEY_PREFIX, alarm_periods, hash_snapshots, period_fields, upsert_store
 from millrace.session import run_folder
 from millrace.sources.tables import ALARM_RULE_POLLS, HASH_EXPORTS, POINT_READINGS, read_table
 
@@ -185,6 +187,23 @@ def alarm_periods_from_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return alarm_periods(detect_point_alarms_batch(spark, data_dir))
 
 
+def notify_new_alarm_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alarms to notify: those whose rule has no ten-hour period open, each with the period it opens.
+
+    Periods open at the start are those of the hash store's first snapshot.
+    """
+    exports = read_table(spark, data_dir, HASH_EXPORTS)
+    first = exports.where(F.col("snapshot_id") == exports.select(F.min("snapshot_id")).scalar())
+    known = period_fields(first, ["endTime"]).select(F.col("hash_key").alias("rule"), epoch_seconds(parse_epoch_ms(F.col("endTime"))).alias("end"))
+    alarms = detect_point_alarms_batch(spark, data_dir).select(
+        F.concat(F.lit(STORE_KEY_PREFIX), "ruleRowkey").alias("rule"), F.col("recordId").alias("record"),
+        epoch_seconds(parse_epoch_ms(F.col("alarmTime"))).alias("second"))
+    length = PERIOD_HOURS * 3600
+    return notified_periods(alarms, known, length).select(
+        F.col("rule").alias("hash_key"), F.col("record").alias("UUID"), format_epoch_ms(F.col("second") * 1000).alias("startTime"),
+        format_epoch_ms((F.col("second") + length) * 1000).alias("endTime"), "silenced")
+
+
 def refresh_alarm_period_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the newest period per key into the latest store snapshot, field by
     field, store the result as a new snapshot and return it as read back."""

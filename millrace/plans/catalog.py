@@ -34,6 +34,9 @@ QUERIES: dict[str, Query] = {
     "quarantine_bad_items": ingest.quarantine_bad_items,
     "ingest_rejects_by_reason": ingest.ingest_rejects_by_reason,
     "ingest_machine_readings": ingest.ingest_machine_readings,
+    "widen_batches_by_schema": ingest.widen_batches_by_schema,
+    "machine_state_timeline": ingest.machine_state_timeline,
+    "energy_use_by_production_line": ingest.energy_use_by_production_line,
     "upsert_readings_table": ingest.upsert_readings_table,
     "read_topic_from_latest": ingest.read_topic_from_latest,
     # messages
@@ -55,6 +58,7 @@ QUERIES: dict[str, Query] = {
     "alarm_rules_per_microbatch": alarm.alarm_rules_per_microbatch,
     "read_hash_snapshot": alarm.read_hash_snapshot,
     "alarm_periods_from_points": alarm.alarm_periods_from_points,
+    "notify_new_alarm_periods": alarm.notify_new_alarm_periods,
     "refresh_alarm_period_store": alarm.refresh_alarm_period_store,
     "detect_point_alarms": jobs.detect_point_alarms,
     "write_alarm_table": jobs.write_alarm_table,

@@ -23,13 +23,18 @@ from millrace.operators.batches import (
     rejects_by_reason,
     with_projection,
 )
+from millrace.operators.sequences import counter_use, state_runs
+from millrace.operators.widen import widen_by_schema
 from millrace.session import run_folder
 from millrace.sinks.keyed_table import BatchFolder
+from millrace.sources.avro import METER_BATCH_SCHEMA_TEXT, resolve_schema
 from millrace.sources.tables import METER_BATCHES, read_table
 from millrace.sources.topic import folder_topic
 from millrace.streaming.ingest import IngestJob, readings_of_batch, readings_table
 
 UTC = dt.timezone.utc
+# A quarter of an hour.
+SLOT_SECONDS = 900
 # Default cut-offs of the two overlapping batches of upsert_readings_table.
 FIRST_BATCH_BEFORE = dt.datetime(2026, 3, 2, 6, 40, tzinfo=UTC)
 SECOND_BATCH_FROM = dt.datetime(2026, 3, 2, 6, 20, tzinfo=UTC)
@@ -73,6 +78,27 @@ def ingest_readings_batch(batches: DataFrame) -> DataFrame:
     return latest_per_reading(readings_rows(explode_batches(batches)))
 
 
+def machine_state_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each device's machine states over time, without gaps: one row per run of equal states."""
+    readings = ingest_readings_batch(batches_of(spark, data_dir))
+    return state_runs(readings, "DEVICE_CODE", "MACHINE_STATE", "CREATETIME", "UUID")
+
+
+def energy_use_by_production_line(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Energy each production line used per quarter of an hour, from its machines' running counters."""
+    line = {"proline_code": F.col("item")["tags"]["proline_code"]}
+    readings = latest_per_reading(readings_rows(explode_batches(batches_of(spark, data_dir)), more=line))
+    used = counter_use(readings, "DEVICE_CODE", "ACTIVE_ENERGY", "CREATETIME", "UUID")
+    slot = F.timestamp_seconds(F.floor(F.unix_seconds("CREATETIME") / SLOT_SECONDS) * SLOT_SECONDS)
+    return used.groupBy("proline_code", slot.alias("slot_start")).agg(
+        F.sum("used").alias("energy_used"), F.count_distinct("DEVICE_CODE").alias("devices"))
+
+
+def widen_batches_by_schema(spark: SparkSession, data_dir: str, schema_text: str = METER_BATCH_SCHEMA_TEXT) -> DataFrame:
+    """Wide rows of every batch item, with one column for each field of the message schema."""
+    return widen_by_schema(explode_batches(batches_of(spark, data_dir)), resolve_schema(schema_text))
+
+
 def ingest_machine_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the Ingest job as a stream over the batch-message topic folder and
     return the readings table it leaves."""
