@@ -20,17 +20,17 @@ from millrace.session import range_partitions
 
 RUN = 16
 TOP = "top"
-LEAST_LARGE = 4096
+LEAST_LARGE = 256
 LARGE_NODES = 5_000
 ROW_LIMIT = "spark.sql.cteRecursionRowLimit"
 
 CLIMB = """
 WITH RECURSIVE climb AS (
-  SELECT node, below, leaves, folded, proof, subroot FROM {start}
+  SELECT node, below, ids, digests, folded, proof, subroot FROM {start}
   UNION ALL
-  SELECT l.parent, l.parent_below, c.leaves,
+  SELECT l.parent, l.parent_below, c.ids, c.digests,
          transform(c.folded, f -> sha2(concat(l.before, f, l.after), 256)),
-         concat(c.proof, l.before, l.after), coalesce(c.subroot, l.subroot)
+         concat(c.proof, unhex(concat(l.before, l.after))), coalesce(c.subroot, l.subroot)
   FROM climb c JOIN {links} l ON c.node = l.child
 )
 SELECT * FROM climb WHERE below > {most} OR below = {all}
@@ -154,7 +154,8 @@ def verified(rows: DataFrame, group: str, order: str) -> DataFrame:
         before, after = around(hashes, i)
         return F.when(F.col("own") == 1, m["presented"]).otherwise(F.sha2(F.concat(before, m["presented"], after), 256))
 
-    start = runs.select("node", "below", "leaves", F.transform("leaves", folded).alias("folded"), F.lit("").alias("proof"), F.lit(None).cast("string").alias("subroot"))
+    start = runs.select("node", "below", F.transform("leaves", lambda m: m["id"]).alias("ids"), F.transform(hashes, F.unhex).alias("digests"),
+                        F.transform("leaves", folded).alias("folded"), F.lit(b"").alias("proof"), F.lit(None).cast("string").alias("subroot"))
     all_links = [links(level) for level in levels + upper]
     for small in (True, False):
         chosen = [part.where((F.col("child_below") <= large) == small) for part in all_links]
@@ -163,10 +164,10 @@ def verified(rows: DataFrame, group: str, order: str) -> DataFrame:
             for part in chosen[1:]:
                 linked = linked.unionByName(part)
             with _all_rows(spark):
-                start = written(spark.sql(CLIMB, start=start, links=linked if small else F.broadcast(linked), most=large if small else count, all=count), "climbed")
-    each = start.select("leaves", "proof", F.coalesce("subroot", F.lit(root_hash)).alias("subroot"),
-                        F.posexplode(F.arrays_zip("leaves", "folded")).alias("at", "m"))
-    before, after = around(hashes, F.col("at"))
-    return each.select(F.col("m.leaves.id").alias(order), F.col("m.leaves.leaf").alias("leaf"), "subroot", F.lit(root_hash).alias("root"),
+                start = written(spark.sql(CLIMB, start=start, links=linked.hint("merge") if small else F.broadcast(linked), most=large if small else count, all=count), "climbed")
+    each = start.select(F.transform("digests", lambda h: F.lower(F.hex(h))).alias("run"), F.lower(F.hex("proof")).alias("proof"),
+                        F.coalesce("subroot", F.lit(root_hash)).alias("subroot"), F.posexplode(F.arrays_zip("ids", "folded")).alias("at", "m"))
+    before, after = around(F.col("run"), F.col("at"))
+    return each.select(F.col("m.ids").alias(order), F.col("run")[F.col("at")].alias("leaf"), "subroot", F.lit(root_hash).alias("root"),
                        F.sha2(F.concat(before, after, "proof"), 256).alias("proof_sha256"), F.col("m.folded").alias("folded_root"),
                        (F.col("m.folded") == root_hash).alias("verified"))
