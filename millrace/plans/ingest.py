@@ -26,7 +26,7 @@ from millrace.operators.batches import (
 from millrace.operators.sequences import counter_use, state_runs
 from millrace.operators.widen import widen_by_schema
 from millrace.session import run_folder
-from millrace.sinks.keyed_table import BatchFolder
+from millrace.sinks.batches import BatchFolder
 from millrace.sources.avro import METER_BATCH_SCHEMA_TEXT, resolve_schema
 from millrace.sources.tables import METER_BATCHES, read_table
 from millrace.sources.topic import folder_topic
@@ -112,17 +112,17 @@ def ingest_machine_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_readings_table(spark: SparkSession, data_dir: str,
                           first_before: dt.datetime = FIRST_BATCH_BEFORE,
                           second_from: dt.datetime = SECOND_BATCH_FROM) -> DataFrame:
-    """Merge two overlapping batches of readings into the keyed table (the
+    """Merge two overlapping batches of readings into the readings table (the
     second twice, as a replay) and return the table."""
     run = run_folder(spark, "readings-upsert")
     table = readings_table(spark, f"{run}/readings", later_batch_wins=True)
     batches = batches_of(spark, data_dir)
     rows = readings_of_batch(with_projection(explode_batches(batches))).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        table.upsert(rows.where(F.col("broker_time") < F.lit(first_before)), 0)
+        table.write(rows.where(F.col("broker_time") < F.lit(first_before)), 0)
         second = rows.where(F.col("broker_time") >= F.lit(second_from))
-        table.upsert(second, 1)
-        table.upsert(second, 1)
+        table.write(second, 1)
+        table.write(second, 1)
     finally:
         rows.unpersist()
     return table.read().select("UUID", "DEVICE_CODE", "MACHINE_STATE", "ACTIVE_ENERGY", "PRODUCTION", "CREATETIME")

@@ -1,8 +1,8 @@
 """Ingest job as a stream: batch messages -> readings table keyed by UUID.
 
 Each micro-batch explodes its messages, quarantines items that cannot become
-readings (with the reason), and upserts the rest into the readings table. The
-table keeps, per UUID, the copy with the latest broker time, then the highest
+readings (with the reason), and appends the rest to the readings table. The
+table holds, per UUID, the copy with the latest broker time, then the highest
 partition and offset, so a redelivered message or a replayed batch changes
 nothing, and a restart from the checkpoint loses and repeats nothing.
 """
@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from millrace.operators.batches import MESSAGE_COLUMNS, READING_COLUMNS, explode_batches, with_projection
 from millrace.schemas import ddl_schema
-from millrace.sinks.keyed_table import BatchFolder, KeyedTable
+from millrace.sinks.batches import BatchFolder, KeyedRows
 
 READINGS_SCHEMA_DDL = (
     "UUID string, DEVICE_CODE string, MACHINE_STATE string, ACTIVE_ENERGY double, PRODUCTION int, "
@@ -25,9 +25,9 @@ REJECTS_SCHEMA_DDL = (
     "topic_partition int, topic_offset long, position int, uuid string, reason string")
 
 
-def readings_table(spark: SparkSession, path: str, later_batch_wins: bool = False) -> KeyedTable:
+def readings_table(spark: SparkSession, path: str, later_batch_wins: bool = False) -> KeyedRows:
     """The readings table: one row per UUID, latest message copy wins."""
-    return KeyedTable(spark, path, ["UUID"], ddl_schema(READINGS_SCHEMA_DDL),
+    return KeyedRows(spark, path, ["UUID"], ddl_schema(READINGS_SCHEMA_DDL),
                       order=["broker_time", "topic_partition", "topic_offset"], later_batch_wins=later_batch_wins)
 
 
@@ -64,7 +64,7 @@ class IngestJob:
             if self.strict and not rejects.isEmpty():
                 raise ValueError(f"batch {batch_id} holds items that cannot become readings")
             self.rejects.write(rejects, batch_id)
-            self.table.upsert(readings_of_batch(projected), batch_id)
+            self.table.write(readings_of_batch(projected), batch_id)
         finally:
             projected.unpersist()
 

@@ -26,7 +26,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -43,7 +43,7 @@ from millrace.plans.standardize import (
     with_device,
 )
 from millrace.schemas import ddl_schema
-from millrace.sinks.keyed_table import BatchFolder, KeyedTable, time_clustered_bucket
+from millrace.sinks.batches import BatchFolder, KeyedRows
 
 READING_COLUMNS = ["uuid", "received_at", "timestamp", "tags", "metrics"]
 OPEN_SCHEMA_DDL = (
@@ -67,13 +67,6 @@ def wide_schema(fields: list[str]) -> StructType:
     return ddl_schema(", ".join(["rowkey string", *[f"{f} string" for f in fields]]))
 
 
-def rowkey_bucket() -> Column:
-    """Bucket of a wide row: the day of the timestamp in its row key, salted.
-    Readings arrive roughly in time order, so upserts touch recent buckets."""
-    ts = F.substring_index(F.col("rowkey"), "|", -1).try_cast("long")
-    return time_clustered_bucket(F.coalesce(ts, F.lit(0)), F.col("rowkey"))
-
-
 class StandardizeJob:
     """Per-micro-batch Standardize with carried high-water mark and open windows."""
 
@@ -91,8 +84,7 @@ class StandardizeJob:
         self.open_rows = BatchFolder(spark, f"{run_dir}/state/open_windows")
         self.reordered = BatchFolder(spark, f"{run_dir}/{REORDERED}")
         self.masked = BatchFolder(spark, f"{run_dir}/{MASKED}")
-        self.wide = KeyedTable(spark, f"{run_dir}/{WIDE}", ["rowkey"], wide_schema(self.wide_fields), order=["UUID"],
-                               bucket_of=rowkey_bucket())
+        self.wide = KeyedRows(spark, f"{run_dir}/{WIDE}", ["rowkey"], wide_schema(self.wide_fields), order=["UUID"])
         self.last_batch = -1
         self._last_state: tuple[int, int | None] | None = None
 
@@ -188,7 +180,7 @@ class StandardizeJob:
                     self.masked.write(numbered, batch_id)
                 if WIDE in self.outputs:
                     rows = masked.select("uuid", "timestamp", "tags", F.col("masked_map").alias("metric_map"))
-                    self.wide.upsert(shape_wide(rows, self.wide_fields), batch_id)
+                    self.wide.write(shape_wide(rows, self.wide_fields), batch_id)
             finally:
                 masked.unpersist()
 

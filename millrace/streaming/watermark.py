@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from millrace.operators.standard import device_of
 from millrace.schemas import ddl_schema
-from millrace.sinks.keyed_table import BatchFolder
+from millrace.sinks.batches import BatchFolder
 
 WINDOW_ROWS_DDL = "device string, window_start timestamp, seq int, uuid string, timestamp long"
 

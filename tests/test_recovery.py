@@ -11,7 +11,7 @@ from millrace.operators.json_leaves import NOT_JSON, payload_leaves
 from millrace.operators.lookup import broadcast_if_small
 from millrace.plans.standardize import whitelist_as_of_window_close
 from millrace.schemas import ddl_schema
-from millrace.sinks.keyed_table import BatchFolder, KeyedTable
+from millrace.sinks.batches import BatchFolder
 from millrace.sources.avro import METER_BATCH_SCHEMA, UNDECODABLE, decode_value, reader_for, resolve_schema
 from millrace.sources.tables import read_table, stream_table
 from millrace.sources.topic import folder_topic
@@ -52,14 +52,6 @@ def test_messages_sent_while_a_job_is_down_are_read(spark):
     assert sorted(r["id"] for r in spark.read.parquet(f"{out}/out").collect()) == [1, 2]
 
 
-def test_keyed_table_keeps_its_buckets(spark):
-    path, schema = f"{scratch('buckets')}/table", ddl_schema("id long, v long")
-    for version, buckets in enumerate((4, 6)):
-        rows = spark.range(20).select("id", F.lit(version).cast("long").alias("v"))
-        KeyedTable(spark, path, ["id"], schema, order=["v"], buckets=buckets).upsert(rows, version)
-    assert sorted(map(tuple, KeyedTable(spark, path, ["id"], schema, order=["v"]).read().collect())) == [(i, 1) for i in range(20)]
-
-
 def test_batch_written_again_without_rows_is_empty(spark):
     folder = BatchFolder(spark, f"{scratch('again')}/out")
     folder.write(spark.range(3), 0)
