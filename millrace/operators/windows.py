@@ -17,12 +17,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from millrace.operators.lookup import broadcast_if_small
 from millrace.session import checkpoint_root, range_partitions
 
 # Tumbling window length and allowed disorder of the watermark, in ms.
 WINDOW_MS = 30_000
 DISORDER_MS = 10_000
 
+# Width of the arrival slots that settle most readings' lateness, in ms.
+SLOT_MS = 5_000
+
 ARRIVAL = ["received_at", "uuid"]
 COPIES = "copies"
 
@@ -118,6 +122,34 @@ def mark_late(readings: DataFrame, ts_col: str = "timestamp", arrival: list[str]
         (F.col("prior_max").isNotNull() & (close <= F.col("prior_max"))).alias("late"))
 
 
+def flag_late(readings: DataFrame, ts_col: str = "timestamp", carried_max: Column | None = None) -> DataFrame:
+    """Adds ``window_start_ms``, ``late`` and, for late readings, ``prior_max``, as ``mark_late`` does.
+
+    The highest timestamp of every few seconds of arrival makes a small table.
+    A window that closes after the highest timestamp up to the end of a
+    reading's own slot was open when the reading arrived. That settles almost
+    all readings where they are; only the doubtful ones are shuffled, to meet
+    the exact running maximum. It is found among doubtful readings and those
+    ahead of all earlier slots, as no other can raise it.
+    """
+    carried = F.lit(None).cast("long") if carried_max is None else carried_max
+    slot = F.floor(F.unix_millis(ARRIVAL[0]) / SLOT_MS)
+    tops = readings.groupBy(slot.alias("_slot")).agg(F.max(ts_col).alias("_top"))
+    in_time = Window.orderBy("_slot")
+    slots = tops.select("_slot", F.greatest(F.max("_top").over(in_time.rowsBetween(Window.unboundedPreceding, -1)), carried).alias("_before"),
+                        F.greatest(F.max("_top").over(in_time.rowsBetween(Window.unboundedPreceding, 0)), carried).alias("_through"))
+    timed = readings.withColumn("_slot", slot).join(broadcast_if_small(slots), "_slot").drop("_slot")
+    ts, doubtful = F.col(ts_col), window_close(F.col(ts_col)) <= F.col("_through")
+    ahead = F.col("_before").isNull() | (ts > F.col("_before"))
+    keys = timed.where(doubtful | ahead).groupBy(*ARRIVAL).agg(F.max(ts_col).alias("_arrival_max"))
+    prior = prior_high_water(keys, ARRIVAL, "_arrival_max").drop("_arrival_max")
+    exact = F.greatest(F.col("prior_max"), F.col("_before"))
+    late = F.coalesce(window_close(ts) <= exact, F.lit(False))
+    settled = timed.where(~doubtful).select(*readings.columns, F.lit(None).cast("long").alias("prior_max"), F.lit(False).alias("late"))
+    checked = timed.where(doubtful).join(prior, ARRIVAL).select(*readings.columns, F.when(late, exact).alias("prior_max"), late.alias("late"))
+    return settled.unionByName(checked).withColumn("window_start_ms", window_start(ts))
+
+
 def number_in_windows(df: DataFrame, group_cols: list[str], ts_col: str = "timestamp",
                       tie_col: str = "uuid", count_col: str = COPIES) -> DataFrame:
     """Adds ``seq_start``: rows of the group ordered before this one (by

@@ -31,7 +31,7 @@ from millrace.operators.whitelist import allowed_at, approved_points, join_allow
 from millrace.operators.windows import (
     COPIES,
     expand_with_seq,
-    mark_late,
+    flag_late,
     null_safe_on,
     number_in_windows,
     ordered_windows,
@@ -193,7 +193,7 @@ def reorder_device_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_marked(spark: SparkSession, data_dir: str, cols: list[str]) -> DataFrame:
     """Readings collapsed by arrival key, with prior_max, window_start_ms and late."""
     readings = readings_of(spark, data_dir, ["uuid", "received_at", "timestamp", *cols])
-    return mark_late(readings)
+    return flag_late(readings)
 
 
 def late_rows_by_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -215,7 +215,7 @@ def open_windows_at_end(spark: SparkSession, data_dir: str) -> DataFrame:
     append-only stream without a final flush."""
     readings = readings_of(spark, data_dir, ["uuid", "received_at", "timestamp", "tags"])
     high = readings.select(F.max("timestamp")).scalar()
-    kept = accepted(mark_late(readings))
+    kept = accepted(flag_late(readings))
     open_rows = kept.where(window_close(F.col("timestamp")) > high)
     counts = open_rows.groupBy("device", "window_start_ms").agg(F.count(F.lit(1)).alias("rows"))
     return counts.select("device", instant(F.col("window_start_ms")).alias("window_start"),
@@ -230,7 +230,7 @@ def reorder_accepted(kept: DataFrame) -> DataFrame:
 
 
 def reorder_with_late_drop_batch(readings: DataFrame) -> DataFrame:
-    return reorder_accepted(accepted(mark_late(readings)))
+    return reorder_accepted(accepted(flag_late(readings)))
 
 
 # ---------------------------------------------------------------- whitelist as of window close
@@ -271,7 +271,7 @@ def number_masked(masked: DataFrame) -> DataFrame:
 
 
 def masked_standard_records_batch(readings: DataFrame, polls: DataFrame) -> DataFrame:
-    kept = accepted(mark_late(readings))
+    kept = accepted(flag_late(readings))
     numbered = number_masked(masked_as_of_close(kept, polls))
     return numbered.select("device", instant(F.col("window_start_ms")).alias("window_start"), "seq", "uuid",
                            "metric_map", "points")
@@ -285,7 +285,7 @@ def greatest_uuid_per_rowkey(wide: DataFrame) -> DataFrame:
 
 
 def standardize_wide_rows_batch(readings: DataFrame, polls: DataFrame) -> DataFrame:
-    kept = accepted(mark_late(readings))
+    kept = accepted(flag_late(readings))
     masked = masked_as_of_close(kept, polls).select("uuid", "timestamp", "tags",
                                                     F.col("masked_map").alias("metric_map"))
     return greatest_uuid_per_rowkey(shape_wide(masked, WIDE_FIELDS))

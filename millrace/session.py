@@ -19,11 +19,15 @@ DEFAULT_CONF = {
 
 
 def build_session(master: str = "local[*]", app_name: str = "millrace",
-                  shuffle_partitions: int = 8, conf: dict | None = None) -> SparkSession:
-    """A session with the settings the jobs assume: UTC, AQE and skew-join on."""
+                  shuffle_partitions: int | None = None, conf: dict | None = None) -> SparkSession:
+    """A session with the settings the jobs assume: UTC, AQE and skew-join on.
+
+    Spark's own number of shuffle partitions holds unless one is given.
+    """
     builder = SparkSession.builder.master(master).appName(app_name)
     settings = dict(DEFAULT_CONF)
-    settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     settings.update(conf or {})
     for key, value in settings.items():
         builder = builder.config(key, value)
@@ -37,15 +41,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     local-mode session without the setting gets a fresh folder of its own.
     """
     sc = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
-    if not root:
-        if not sc.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs")
-        root = tempfile.mkdtemp(prefix="millrace-")
-        spark.conf.set("spark.checkpoint.dir", root)
+    root = spark.conf.get("spark.checkpoint.dir", None)
     if not sc.getCheckpointDir():
-        sc.setCheckpointDir(root)
-    return root.rstrip("/")
+        if not root and not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs")
+        sc.setCheckpointDir(root or tempfile.mkdtemp(prefix="millrace-"))
+    return (root or sc.getCheckpointDir()).rstrip("/")
 
 
 def run_folder(spark: SparkSession, job: str) -> str:

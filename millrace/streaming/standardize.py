@@ -33,7 +33,7 @@ from pyspark.sql.types import StructType
 
 from millrace.operators.standard import WIDE_FIELDS
 from millrace.operators.whitelist import prepared_allowances
-from millrace.operators.windows import mark_late, window_close, window_start
+from millrace.operators.windows import flag_late, window_close, window_start
 from millrace.plans.standardize import (
     instant,
     masked_as_of_close,
@@ -113,10 +113,10 @@ class StandardizeJob:
     # ------------------------------------------------------------ batches
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        readings = batch.select(*READING_COLUMNS)
+        readings = batch.select(*READING_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)  # read several times below
         version, carried = self._state_before(batch_id)
         carried_col = None if carried is None else F.lit(carried).cast("long")
-        marked = mark_late(readings, carried_max=carried_col)
+        marked = flag_late(readings, carried_max=carried_col)
         kept = marked.where(~F.col("late")).select(*[F.col(f.name).cast(f.dataType) for f in ddl_schema(OPEN_SCHEMA_DDL).fields])
         still_open = self._open_before(version).unionByName(kept)
         still_open = still_open.persist(StorageLevel.MEMORY_AND_DISK)
@@ -140,6 +140,7 @@ class StandardizeJob:
             self._emit(closed, batch_id)
         finally:
             still_open.unpersist()
+            readings.unpersist()
         self.last_batch = max(self.last_batch, batch_id)
 
     def flush(self) -> None:

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from millrace.operators.windows import collapse_copies, mark_late, ordered_windows, prior_high_water
+from millrace.operators.windows import collapse_copies, flag_late, mark_late, ordered_windows, prior_high_water
 
 
 def random_readings(seed: int, n: int = 400):
@@ -59,6 +61,18 @@ def test_mark_late_matches_brute_force(spark, seed):
         assert got[key] == (best, late, counts[key])
 
 
+@pytest.mark.parametrize("carried", [None, 1_772_431_290_000])
+def test_flagged_readings_are_those_marked_late(spark, carried):
+    df = spark.createDataFrame(random_readings(7), "uuid string, arrival long, timestamp long, device string")
+    df = df.selectExpr("uuid", "timestamp_millis(arrival) AS received_at", "timestamp", "device")
+    carried = None if carried is None else F.lit(carried).cast("long")
+    rows = lambda marked: Counter(tuple(r) for r in marked.select(
+        "uuid", "received_at", "timestamp", "device", "window_start_ms", "late", F.expr("if(late, prior_max, null)")).collect())
+    flagged = flag_late(df, carried_max=carried)
+    assert rows(flagged) == rows(mark_late(df, carried_max=carried))
+    assert 0 < flagged.where("late").count() < flagged.count()
+
+
 @pytest.mark.parametrize("ranges", [1, 3, 16])
 def test_prior_high_water_any_range_count(spark, ranges):
     rows = [(f"k{i:03d}", (i * 7919) % 1000) for i in range(300)]
