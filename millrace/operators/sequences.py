@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from millrace.operators.windows import exclusive_prefix
 from millrace.session import checkpoint_root, range_partitions
 
 
@@ -71,3 +72,37 @@ def counter_use(readings: DataFrame, device: str, counter: str, time: str, tie:
     placed = in_order(usable, device, [time, tie], [counter])
     rise = value - F.col("previous")[counter]
     return placed.withColumn("used", F.greatest(F.lit(0.0), F.coalesce(rise, F.lit(0.0)))).drop("place", "previous")
+
+
+def latest_reading(events: DataFrame, readings: DataFrame, device: str, time: str, tie: str, carried: list[str]) -> DataFrame:
+    """``events`` with ``latest``: time and ``carried`` of their device's latest reading not after them, or NULL.
+
+    Both sides have ``device`` and ``time``; readings of one time stand by
+    ``tie``, by which events must differ too. Both are sorted as one sequence.
+    A reading is greater than all before it of its device, so a running
+    maximum over the sequence holds the latest one; a NULL device has none.
+    """
+    known = F.struct(device, time, tie, *carried)
+    rows = readings.where(F.col(device).isNotNull()).select(
+        F.col(device).alias("_device"), F.col(time).alias("_time"), F.lit(0).alias("_kind"), F.col(tie).alias("_tie"),
+        known.alias("_reading"), F.lit(None).cast(events.schema).alias("_event"))
+    asked = events.select(F.col(device).alias("_device"), F.col(time).alias("_time"), F.lit(1).alias("_kind"), F.col(tie).alias("_tie"),
+                          F.lit(None).cast(rows.schema["_reading"].dataType).alias("_reading"), F.struct(*events.columns).alias("_event"))
+    found = exclusive_prefix(rows.unionByName(asked), ["_device", "_time", "_kind", "_tie"], "_reading", "_latest").where("_kind = 1")
+    latest = F.when(F.col("_latest")[device] == F.col("_device"), F.struct(*[F.col("_latest")[c].alias(c) for c in (time, *carried)]))
+    return found.select("_event.*", latest.alias("latest"))
+
+
+def silences(signals: DataFrame, device: str, at: str, shortest_ms: int) -> DataFrame:
+    """(device, silent_from, silent_to) in epoch ms: neighbouring signals at least ``shortest_ms`` apart.
+
+    A device that has sent nothing for that long before the latest signal of
+    all is still silent: its ``silent_to`` is NULL. Repeated signals count once.
+    """
+    heard = signals.where(F.col(device).isNotNull() & F.col(at).isNotNull()).select(device, at).distinct()
+    before = F.col("previous")[at]
+    gaps = in_order(heard, device, [at], [at]).where(F.col(at) - before >= shortest_ms).select(
+        device, before.alias("silent_from"), F.col(at).alias("silent_to"))
+    last = heard.groupBy(device).agg(F.max(at).alias("silent_from"))
+    quiet = last.where(F.col("silent_from") <= heard.select(F.max(at)).scalar() - shortest_ms)
+    return gaps.unionByName(quiet.select(device, "silent_from", F.lit(None).cast("long").alias("silent_to")))

@@ -10,7 +10,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.plans import alarm, column_jobs, ingest, jobs, messages, standardize, whitelist
+from millrace.plans import alarm, column_jobs, devices, ingest, jobs, messages, standardize, whitelist
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -64,6 +64,9 @@ QUERIES: dict[str, Query] = {
     "write_alarm_table": jobs.write_alarm_table,
     "publish_alarm_topic": jobs.publish_alarm_topic,
     "fan_out_alarm_copies": jobs.fan_out_alarm_copies,
+    # devices
+    "alarms_with_machine_state": devices.alarms_with_machine_state,
+    "silent_devices": devices.silent_devices,
     # whitelist
     "stringify_whitelist_rows": whitelist.stringify_whitelist_rows,
     "key_whitelist_rows": whitelist.key_whitelist_rows,
