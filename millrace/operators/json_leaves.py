@@ -68,31 +68,36 @@ def _embedded_object(text: str):
     return inner if isinstance(inner, _Object) else None
 
 
+def _inner_object(value):
+    """The object whose leaves stand for ``value``: itself, the first of a list of objects, or one held as text."""
+    if isinstance(value, _Object):
+        return value or None
+    if isinstance(value, list):
+        return value[0] if value and isinstance(value[0], _Object) else None
+    if isinstance(value, str) and not isinstance(value, _Number):
+        return _embedded_object(value)
+    return None
+
+
 def walk(obj: _Object, out: dict, lossy: bool) -> None:
-    """Leaves of an object under bare names into ``out`` (later names win)."""
-    for name, value in obj:
-        if value is None:
-            continue
-        if isinstance(value, _Object):
-            if value:
-                walk(value, out, lossy)
-            else:
-                out[name] = "{}"
-        elif isinstance(value, list):
-            if value and isinstance(value[0], _Object):
-                walk(value[0], out, lossy)
-            else:
-                out[name] = _compact(value)
-        elif isinstance(value, str) and not isinstance(value, _Number):
-            inner = _embedded_object(value)
+    """Leaves of an object under bare names into ``out`` (later names win), at any depth."""
+    entered = [iter(obj)]
+    while entered:
+        for name, value in entered[-1]:
+            inner = _inner_object(value)
             if inner is not None:
-                walk(inner, out, lossy)
-            elif lossy and (not value.strip() or ":" in value):
+                entered.append(iter(inner))
+                break
+            if value is None:
                 continue
-            else:
+            if isinstance(value, _Object):
+                out[name] = "{}"
+            elif not isinstance(value, str) or isinstance(value, _Number):
+                out[name] = _compact(value)
+            elif not lossy or value.strip() and ":" not in value:
                 out[name] = value
         else:
-            out[name] = _compact(value)
+            entered.pop()
 
 
 def payload_leaves(payload: str | None, lossy: bool = False) -> tuple[dict, str | None]:

@@ -79,6 +79,18 @@ def test_schema_falls_back_on_error_replies_and_wide_ints_are_rejected():
     assert decode_value(reader_for("int"), b"\xfe\xff\xff\xff\xff\x01")[1] == UNDECODABLE
 
 
+def test_deep_payloads_are_read():
+    for depth in (1500, 4000):
+        assert payload_leaves('{"a":' * depth + '{"b":1,"c":"x"}' + "}" * depth) == ({"b": "1", "c": "x"}, None)
+
+
+def test_numbers_and_branches_out_of_range_are_rejected():
+    too_long = b"\xff" * 9 + b"\x7f"
+    assert decode_value(reader_for("long"), too_long)[1] == UNDECODABLE
+    assert decode_value(reader_for("long"), b"\xff" * 9 + b"\x01") == (-2**63, None)
+    assert decode_value(reader_for(["null", "int"]), b"\x01\x02")[1] == UNDECODABLE
+
+
 def test_null_metric_group_hides_no_other_group(spark, sf0001):
     folder = scratch("null-group")
     readings = read_table(spark, sf0001, "grouped_readings")
