@@ -177,6 +177,8 @@ def main_texts(pages: DataFrame, least_pages: int = LEAST_PAGES) -> DataFrame:
     around = F.array_distinct(F.flatten(F.transform("blocks", lambda b: b["within"])))
     found = (parsed.select("host", "page_hash", F.explode(around).alias("container")).distinct().join(template, ["host", "container"])
              .groupBy("host", "page_hash").agg(F.collect_set("container").alias("template")))
+    # written, so that Spark knows its size: while it is small, it is sent to the texts instead of moving them
+    found = written(found, "templates")
     kept = F.filter("blocks", lambda b: F.col("template").isNull() | ~F.arrays_overlap(b["within"], F.col("template")))
     text = F.array_join(F.transform(kept, lambda b: b["text"]), " ")
     return (parsed.join(found, ["host", "page_hash"], "left").select("page_id", "url", text.alias("text"))
