@@ -22,8 +22,8 @@ LEAST_COSINE = 0.93
 NEAR_PIVOTS = 12
 LEAST_SHARED = 2
 PIVOTS_PER_ROOT = 2
-MOST_PIVOTS = 20_000
-CHUNK = 1_000
+CHUNK = 20_000
+ROWS_AT_ONCE = 64
 
 
 def unit(vectors: pd.Series | list) -> np.ndarray:
@@ -40,18 +40,32 @@ def near_pivots(vectors: np.ndarray, pivots: np.ndarray, n: int) -> np.ndarray:
     return np.take_along_axis(top, np.argsort(-np.take_along_axis(likeness, top, 1), axis=1, kind="stable"), 1)
 
 
-def _roots(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Smallest index reachable from each of ``size`` nodes over links (a, b)."""
-    roots = np.arange(size)
-    while True:
-        low = np.minimum(roots[a], roots[b])
-        new = roots.copy()
-        np.minimum.at(new, a, low)
-        np.minimum.at(new, b, low)
-        new = new[new]
-        if (new == roots).all():
-            return roots
-        roots = new
+def thinned(pivots: np.ndarray, most_cosine: float) -> np.ndarray:
+    """Unit pivots without those whose cosine with an earlier one is ``most_cosine`` or more.
+
+    Otherwise a dense group of vectors would hold many pivots, and its members
+    would each list different ones.
+    """
+    kept = pivots[:0]
+    for at in range(0, len(pivots), 1_000):
+        block = pivots[at:at + 1_000]
+        block = block[(block @ kept.T < most_cosine).all(axis=1)]
+        likeness, own = block @ block.T, []
+        for i in range(len(block)):
+            if (likeness[i, own] < most_cosine).all():
+                own.append(i)
+        kept = np.vstack([kept, block[own]])
+    return kept
+
+
+def _joined(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``roots`` (each node's smallest known node) after links between nodes ``a`` and ``b``."""
+    while (apart := roots[a] != roots[b]).any():
+        x, y = roots[a][apart], roots[b][apart]
+        np.minimum.at(roots, np.maximum(x, y), np.minimum(x, y))
+        while ((above := roots[roots]) != roots).any():
+            roots = above
+    return roots
 
 
 def _compared(least_cosine: float, least_shared: int):
@@ -62,9 +76,10 @@ def _compared(least_cosine: float, least_shared: int):
         part, vectors, near = group["part"].to_numpy(), unit(group["vector"]), np.stack(group["near"])
         left, right = np.flatnonzero(part == first), np.flatnonzero(part == last)
         needed = min(least_shared, near.shape[1])  # vectors of a rare length may have a single pivot
-        found_a, found_b = [], []
-        for at in range(0, len(left), 256):
-            a, b = np.nonzero(vectors[left[at:at + 256]] @ vectors[right].T >= least_cosine)
+        keys, copies = group["key"].to_numpy(), group["copies"].to_numpy()
+        links, roots = np.zeros(len(group), np.int64), np.arange(len(group))
+        for at in range(0, len(left), ROWS_AT_ONCE):
+            a, b = np.nonzero(vectors[left[at:at + ROWS_AT_ONCE]] @ vectors[right].T >= least_cosine)
             a, b = left[at + a], right[b]
             if first == last:
                 a, b = a[a < b], b[a < b]
@@ -73,14 +88,12 @@ def _compared(least_cosine: float, least_shared: int):
                 shared = (near[x][:, :, None] == near[y][:, None, :]).any(axis=2)
                 # a pair stands in the list of each pivot it shares, and counts in the first
                 own = (shared.sum(axis=1) >= needed) & (np.where(shared, near[x], np.iinfo(np.int32).max).min(axis=1) == pivot)
-                found_a.append(x[own])
-                found_b.append(y[own])
-        a, b = np.concatenate([np.zeros(0, int), *found_a]), np.concatenate([np.zeros(0, int), *found_b])
-        keys, copies, links = group["key"].to_numpy(), group["copies"].to_numpy(), np.zeros(len(group), np.int64)
-        np.add.at(links, a, copies[b])
-        np.add.at(links, b, copies[a])
+                x, y = x[own], y[own]
+                np.add.at(links, x, copies[y])
+                np.add.at(links, y, copies[x])
+                roots = _joined(roots, x, y)
         some = links > 0
-        return pd.DataFrame({"key": keys[some], "root": keys[_roots(len(group), a, b)][some], "links": links[some]})
+        return pd.DataFrame({"key": keys[some], "root": keys[roots][some], "links": links[some]})
 
     return compare
 
@@ -93,18 +106,18 @@ def near_vectors(vectors: DataFrame, least_cosine: float = LEAST_COSINE, near: i
     compared; a vector that is null, zero or has a null or non-finite component,
     or whose label is null, has no links. Equal vectors count as one with
     several copies. The pivots are about ``PIVOTS_PER_ROOT`` times the square
-    root of the number of distinct vectors (``MOST_PIVOTS`` at most), chosen by
-    hash; every vector is listed. Long lists are compared in chunks, so no task
-    holds a list. Vectors of different lengths are never linked.
+    root of the number of distinct vectors, chosen by hash, without those that
+    would be linked to another; every vector is listed. Long lists are compared
+    in chunks, so no task holds a list. Vectors of different lengths are never linked.
     """
     bad = F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     usable = F.col("label").isNotNull() & F.coalesce(~bad & F.exists("embedding", lambda x: x != 0), F.lit(False))
     rows = written(vectors.select("vec_id", "label", "embedding", F.when(usable, F.xxhash64("label", "embedding")).alias("key")), "vectors")
     nodes = written(rows.where("key is not null").groupBy("key", "label", "embedding")
                     .agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id")), "distinct-vectors")
-    wanted = min(MOST_PIVOTS, 1 + int(PIVOTS_PER_ROOT * math.sqrt(nodes.count())))
+    wanted = 1 + int(PIVOTS_PER_ROOT * math.sqrt(nodes.count()))
     chosen = nodes.orderBy(F.hash("key"), "key").limit(wanted).select("embedding").toPandas()["embedding"]
-    pivots = {n: unit([v for v in chosen if len(v) == n]) for n in {len(v) for v in chosen}}
+    pivots = {n: thinned(unit([v for v in chosen if len(v) == n]), least_cosine) for n in {len(v) for v in chosen}}
 
     def listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
