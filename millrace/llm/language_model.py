@@ -5,8 +5,8 @@ bigrams most likely. A word's probability is that of its class after the class
 before it, times its share of the class.
 
 The commonest words are clustered against one another first. Each sweep then
-counts, for every common word, the classes around it, and a grouped job moves
-it to its best class. Rare words, however many, are placed last by the classes
+counts the classes around every other common word, and a grouped job moves it
+to its best class. Rare words, however many, are placed last by the classes
 around each of their occurrences. Texts are read as word numbers throughout.
 """
 
@@ -175,14 +175,23 @@ def exchange_classes(counts: np.ndarray, classes: int = CLASSES, sweeps: int = F
     return placed
 
 
-def swept(texts: DataFrame, placed: np.ndarray, end: int) -> np.ndarray:
-    """``placed`` after each word moved to its best class; -1: not placed before.
+def fits(table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What one more word gains in each class from the class before it, [before, own], and after it, [own, after].
 
-    Tasks count the classes around each word. The words are then dealt out to
-    blocks; each task takes the words of its blocks one by one, commonest
-    first, and keeps its own copy of the class bigrams up to date.
+    This is the slope of the log-likelihood of the class bigrams ``table``; it
+    holds for words that are rare beside a whole class.
     """
-    words, table = len(placed) - 1, bigrams(texts, placed, CLASSES, end).astype(np.float64)
+    logs = np.log(np.maximum(table, 0.5))
+    return logs - np.log(np.maximum(table.sum(axis=0), 1)), logs - np.log(np.maximum(table.sum(axis=1), 1))[:, None]
+
+
+def swept(texts: DataFrame, placed: np.ndarray, first: int, end: int) -> np.ndarray:
+    """``placed`` after each word but the ``first`` ones moved to its best class; -1: not placed before.
+
+    Tasks count the classes around each word; the words are then dealt out to
+    blocks, whose counts are added up and compared with the class bigrams.
+    """
+    words, (enter, leave) = len(placed) - 1, fits(bigrams(texts, placed, CLASSES, end))
     blocks = -(-words // BLOCK)
     shared = texts.sparkSession.sparkContext.broadcast(placed)
 
@@ -191,9 +200,9 @@ def swept(texts: DataFrame, placed: np.ndarray, end: int) -> np.ndarray:
         for batch in batches:
             ids = _running(batch["ids"], end)
             path = shared.value[ids]
-            for word, other, first in ((ids[:-1], path[1:], 0), (ids[1:], path[:-1], CLASSES)):
-                both = (word >= 0) & (other >= 0) & (ids[:-1] != ids[1:])
-                np.add.at(seen.reshape(-1), word[both].astype(np.int64) * 2 * CLASSES + other[both] + first, 1)
+            for word, other, side in ((ids[1:], path[:-1], 0), (ids[:-1], path[1:], CLASSES)):
+                both = (word >= first) & (other >= 0)
+                np.add.at(seen.reshape(-1), word[both] * 2 * CLASSES + other[both] + side, 1)
         for block in range(blocks):
             counts = seen[block::blocks].reshape(-1)
             cells = np.flatnonzero(counts)
@@ -206,19 +215,9 @@ def swept(texts: DataFrame, placed: np.ndarray, end: int) -> np.ndarray:
                 total = totals.setdefault(block, np.zeros(BLOCK * 2 * CLASSES))
                 total[np.frombuffer(cells, np.uint16)] += np.frombuffer(counts, np.int32)
         for block, total in totals.items():
-            now, own = table.copy(), np.arange(block, words, blocks)
-            classes = shared.value[own].copy()
-            for i, counts in enumerate(total.reshape(BLOCK, -1)[:len(own)]):
-                right, left, old = counts[:CLASSES], counts[CLASSES:], classes[i]
-                if old >= 0:
-                    now[old] -= right
-                    now[:, old] -= left
-                gain = gains(now, right, left)
-                new = old if old >= 0 and gain.max() <= gain[old] + 1e-6 else int(gain.argmax())
-                now[new] += right
-                now[:, new] += left
-                classes[i] = new
-            yield pd.DataFrame({"word": own, "class": classes})
+            total, own = total.reshape(BLOCK, -1), np.arange(block, words, blocks)
+            best = (total[:, :CLASSES] @ enter + total[:, CLASSES:] @ leave.T).argmax(axis=1)[:len(own)]
+            yield pd.DataFrame({"word": own, "class": best})[own >= first]
 
     found = (texts.select("ids").mapInPandas(around, "block int, cells binary, counts binary").repartition("block")
              .mapInPandas(choose, "word int, class int").toPandas())
@@ -247,9 +246,7 @@ def rare_tokens(texts: DataFrame, placed: np.ndarray, end: int) -> DataFrame:
 
 def placed_rare(tokens: DataFrame, table: np.ndarray) -> DataFrame:
     """word, class, count of each rare word: the class that the classes beside its occurrences make most likely."""
-    logs = np.log(np.maximum(table, 0.5))
-    enter = logs - np.log(np.maximum(table.sum(axis=0), 1))  # [class before, own class]
-    leave = logs - np.log(np.maximum(table.sum(axis=1), 1))[:, None]  # [own class, class after]
+    enter, leave = fits(table)
     sums = [F.sum(F.coalesce(F.get(F.lit(enter[:, c].tolist()), F.col("before")), F.lit(0.0))
                   + F.coalesce(F.get(F.lit(leave[c].tolist()), F.col("after")), F.lit(0.0))) for c in range(len(table))]
     words = tokens.repartition("word").groupBy("word").agg(F.count("*").alias("count"), F.array(*sums).alias("fit"))
@@ -290,6 +287,8 @@ def scored(docs: DataFrame, training: Column, common: int = COMMON_WORDS, sweeps
     Counts and classes cover every word. At most ``common`` words are sent to
     all tasks; the others, none of which is common, are joined.
     """
+    if sweeps < 1:
+        raise ValueError("at least one sweep places the common words")
     counts = written(word_counts(docs.where(training)), "word-counts")
     total, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     words, seen = common_words(counts, common)
@@ -304,7 +303,7 @@ def scored(docs: DataFrame, training: Column, common: int = COMMON_WORDS, sweeps
     if words:
         placed[:first] = exchange_classes(bigrams(learned, kinds, first, end))
         for _ in range(sweeps):
-            placed = swept(learned, placed, end)
+            placed = swept(learned, placed, first, end)
     table = bigrams(learned, placed, CLASSES, end)
 
     tokens = written(rare_tokens(texts, placed, end), "rare-tokens")
