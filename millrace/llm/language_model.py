@@ -203,10 +203,10 @@ def swept(texts: DataFrame, placed: np.ndarray, first: int, end: int) -> np.ndar
             for word, other, side in ((ids[1:], path[:-1], 0), (ids[:-1], path[1:], CLASSES)):
                 both = (word >= first) & (other >= 0)
                 np.add.at(seen.reshape(-1), word[both] * 2 * CLASSES + other[both] + side, 1)
-        for block in range(blocks):
-            counts = seen[block::blocks].reshape(-1)
-            cells = np.flatnonzero(counts)
-            yield pd.DataFrame({"block": [block], "cells": [cells.astype(np.uint16).tobytes()], "counts": [counts[cells].tobytes()]})
+        dealt = [seen[block::blocks].reshape(-1) for block in range(blocks)]
+        cells = [np.flatnonzero(counts) for counts in dealt]
+        yield pd.DataFrame({"block": np.arange(blocks), "cells": [c.astype(np.uint16).tobytes() for c in cells],
+                            "counts": [counts[c].tobytes() for counts, c in zip(dealt, cells)]})
 
     def choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         totals: dict[int, np.ndarray] = {}
