@@ -120,14 +120,18 @@ def _once(key: Column, differing: Column, first: Column, second: Column) -> Colu
 
 
 def linked_fingerprints(fingerprints: DataFrame, most_bits: int = MOST_BITS) -> DataFrame:
-    """Pairs (a, b) of distinct fingerprints that differ in at most ``most_bits`` (up to 4) bits."""
+    """Pairs (a, b) of distinct fingerprints that differ in at most ``most_bits`` (up to 4) bits.
+
+    The join is a merge join: each fingerprint has about 80 keys, which Spark's
+    estimate doesn't count, so it would broadcast them all.
+    """
     if not 0 <= most_bits <= MOST_BITS:
         raise ValueError(f"the keys find differences of up to {MOST_BITS} bits, not {most_bits}")
     keyed = fingerprints.select("fingerprint").distinct().mapInPandas(_keyed, "key long, fingerprint long, first boolean, second boolean")
     a, b = keyed.alias("a"), keyed.alias("b")
     differing = F.col("a.fingerprint").bitwiseXOR(F.col("b.fingerprint"))
     near = (F.bit_count(differing) <= most_bits) & _once(F.col("a.key"), differing, F.col("a.first"), F.col("a.second"))
-    return (a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.fingerprint") < F.col("b.fingerprint")) & near)
+    return (a.join(b.hint("merge"), (F.col("a.key") == F.col("b.key")) & (F.col("a.fingerprint") < F.col("b.fingerprint")) & near)
             .select(F.col("a.fingerprint").alias("a"), F.col("b.fingerprint").alias("b")).distinct())
 
 

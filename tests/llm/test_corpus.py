@@ -83,6 +83,12 @@ def test_golay_keys_find_every_close_pair(spark):
     assert {(r["a"], r["b"]) for r in found} == near_pairs and len(near_pairs) > 150
 
 
+def test_keys_of_fingerprints_are_never_broadcast(spark):
+    links = linked_fingerprints(spark.range(50).select(F.xxhash64("id").alias("fingerprint")))
+    plan = links._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def brute_fingerprint(text: str | None) -> int:
     words = (text or "").encode().lower().split()
     if not words:
