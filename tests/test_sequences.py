@@ -87,6 +87,20 @@ def test_notices_equal_a_plain_loop(spark, monkeypatch, periods):
     assert {r["record"]: [r["rule"], r["second"], r["silenced"]] for r in found} == expected and len(found) == len(expected)
 
 
+def test_notices_of_many_rules_are_found_together(spark):
+    alarms = spark.range(300).selectExpr("concat('r', id) AS rule", "explode(array(0, 50, 100, 250)) AS second").selectExpr(
+        "rule", "concat(rule, '-', second) AS record", "cast(second AS long) AS second")
+    batch_rows = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")  # batches end inside a rule
+    try:
+        found = notified_periods(alarms, spark.createDataFrame([("r0", 60)], "rule string, end long"), 100)
+        assert "FlatMapGroupsInPandas" not in found._jdf.queryExecution().executedPlan().toString()
+        expected = {(f"r{i}", second, silenced) for i in range(1, 300) for second, silenced in ((0, 1), (100, 0), (250, 0))}
+        assert {(r["rule"], r["second"], r["silenced"]) for r in found.collect()} == expected | {("r0", 100, 0), ("r0", 250, 0)}
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+
+
 def test_a_new_schema_field_adds_its_column_only(spark, sf0001):
     before = widen_batches_by_schema(spark, sf0001)
     schema = json.loads(METER_BATCH_SCHEMA_TEXT)
