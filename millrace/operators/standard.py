@@ -29,16 +29,24 @@ def device_of(tags: Column, key: str = "device_eam_code") -> Column:
 
 def last_value_map(entries: Column) -> Column:
     """A map of (key, value) entries where a later entry replaces an earlier one
-    of the same key. One fold over the entries, evaluated once."""
+    of the same key. Entries that share no key, as most do, are the map as they
+    are; others are folded one by one."""
     empty = F.create_map().cast("map<string,string>")
-    return F.aggregate(entries, empty, lambda acc, e: F.map_concat(
-        F.map_filter(acc, lambda k, v: k != e["key"]), F.create_map(e["key"], e["value"])))
+
+    def as_map(all_entries: Column) -> Column:
+        names = F.transform(all_entries, lambda e: e["key"])
+        folded = F.aggregate(all_entries, empty, lambda acc, e: F.map_concat(
+            F.map_filter(acc, lambda k, v: k != e["key"]), F.create_map(e["key"], e["value"])))
+        return F.when(F.size(F.array_distinct(names)) == F.size(names), F.map_from_entries(all_entries)).otherwise(folded)
+
+    # the entries are computed once, as the one element of an array
+    return F.get(F.transform(F.array(entries), as_map), 0)
 
 
 def merged_metrics(metrics: Column) -> Column:
     """All metric groups as one map without group names; when two groups hold
     the same metric, the group whose name sorts last wins."""
-    groups = F.array_sort(F.map_keys(metrics))
+    groups = F.sort_array(F.map_keys(metrics))
     entries = F.flatten(F.transform(groups, lambda g: F.coalesce(
         F.map_entries(F.try_element_at(metrics, g)), F.array().cast(ENTRY))))
     return last_value_map(entries)
@@ -65,8 +73,8 @@ def attribute_entries(uuid: Column, timestamp: Column, metric_map: Column, tags:
     builtins = F.array(F.struct(F.lit("UUID").alias("key"), uuid.alias("value")),
                        F.struct(F.lit("TIMESTAMP").alias("key"),
                                 format_epoch_ms(timestamp, WALL_CLOCK).alias("value")))
-    metric_entries = F.array_sort(F.coalesce(F.map_entries(metric_map), F.array().cast(ENTRY)))
-    tag_entries = F.array_sort(F.coalesce(F.map_entries(tags), F.array().cast(ENTRY)))
+    metric_entries = F.sort_array(F.coalesce(F.map_entries(metric_map), F.array().cast(ENTRY)))
+    tag_entries = F.sort_array(F.coalesce(F.map_entries(tags), F.array().cast(ENTRY)))
     ordered = F.concat(builtins.cast(ENTRY), metric_entries, tag_entries)
     return F.transform(ordered, lambda e: F.struct(normalised_name(e["key"]).alias("key"), e["value"].alias("value")))
 

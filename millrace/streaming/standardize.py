@@ -172,7 +172,10 @@ class StandardizeJob:
         if REORDERED in self.outputs:
             self.reordered.write(reorder_accepted(closed), batch_id)
         if MASKED in self.outputs or WIDE in self.outputs:
-            masked = masked_as_of_close(closed, None, self._prepared_allowances()).persist(StorageLevel.MEMORY_AND_DISK)
+            masked = masked_as_of_close(closed, None, self._prepared_allowances())
+            both = MASKED in self.outputs and WIDE in self.outputs
+            if both:  # a single output masks its readings as it is written, and only the columns it needs
+                masked = masked.persist(StorageLevel.MEMORY_AND_DISK)
             try:
                 if MASKED in self.outputs:
                     numbered = number_masked(masked).select(
@@ -183,7 +186,8 @@ class StandardizeJob:
                     rows = masked.select("uuid", "timestamp", "tags", F.col("masked_map").alias("metric_map"))
                     self.wide.write(shape_wide(rows, self.wide_fields), batch_id)
             finally:
-                masked.unpersist()
+                if both:
+                    masked.unpersist()
 
     # ------------------------------------------------------------ running
 
