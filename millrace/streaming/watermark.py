@@ -38,7 +38,7 @@ def watermark_windows(readings: DataFrame, delay: str = "10 seconds", length: st
 def numbered_rows(windows: DataFrame) -> DataFrame:
     """Each emitted window's rows in (timestamp, uuid) order, numbered from 1."""
     exploded = windows.select("device", "window_start",
-                              F.posexplode(F.array_sort("rows")).alias("pos", "r"))
+                              F.posexplode(F.sort_array("rows")).alias("pos", "r"))
     return exploded.select("device", "window_start", (F.col("pos") + 1).cast("int").alias("seq"),
                            F.col("r")["uuid"].alias("uuid"), F.col("r")["timestamp"].alias("timestamp"))
 
